@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import bureau as ops
 from riskfold.schemas import BUREAU_PULLS
-from riskfold.session import job_path
+from riskfold.session import output_path
 from riskfold.sources import read_bureau_pulls, read_csv, read_table, table_path, write_csv, write_table
 
 AS_OF = ops.AS_OF
@@ -142,14 +142,14 @@ def credit_agreement_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_bureau_deliveries(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the pull table with one row per pull id and return the written table."""
-    out = out_path or job_path(spark, "tables", "bureau_pulls_deduplicated")
+    out = out_path or output_path(spark, "tables", "bureau_pulls_deduplicated", folder)
     write_table(ops.distinct_pulls(_pulls(spark, folder)), out)
     return read_table(spark, out)
 
 
 def bureau_payload_quarantine(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the pulls whose payload is not a report, with the reason, and return them."""
-    out = out_path or job_path(spark, "tables", "bureau_quarantine")
+    out = out_path or output_path(spark, "tables", "bureau_quarantine", folder)
     write_table(ops.quarantine(_pulls(spark, folder)), out)
     return read_table(spark, out)
 
@@ -183,14 +183,14 @@ def extract_features(
 
 def extract_bureau_features(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """End-to-end bureau job: read raw pulls, quarantine unusable ones, write the features."""
-    root = out_root or job_path(spark, "bureau")
+    root = out_root or output_path(spark, "jobs", "bureau_extract", folder)
     pulls = spark.read.schema(BUREAU_PULLS).parquet(table_path(folder, "bureau_reports"))
     return extract_features(spark, pulls, f"{root}/features", f"{root}/quarantine")
 
 
 def write_features_csv(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the feature table as header CSV and read it back with the feature types."""
-    out = out_path or job_path(spark, "csv", "bureau_features")
+    out = out_path or output_path(spark, "csv", "bureau_features", folder)
     features = bureau_features(spark, folder)
     write_csv(features, out)
     return read_csv(spark, out, features.schema)

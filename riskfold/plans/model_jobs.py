@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskfold.operators import model as mdl
 from riskfold.plans.loan_jobs import history, requests
 from riskfold.schemas import LABEL, LOAN_REQUESTS
-from riskfold.session import job_path
+from riskfold.session import job_path, output_path
 from riskfold.sources import read_csv, read_table, table_path, write_csv, write_table
 
 
@@ -76,7 +76,7 @@ def score_loan_requests(spark: SparkSession, folder: str, out_path: str | None =
     """End-to-end scoring: load the stored model, score requests, write the predictions."""
     model = full_model(spark, folder)
     reqs = spark.read.schema(LOAN_REQUESTS).parquet(table_path(folder, "loan_requests"))
-    out = out_path or job_path(spark, "tables", "loan_predictions")
+    out = out_path or output_path(spark, "tables", "loan_predictions", folder)
     write_table(mdl.score_loans(model, reqs), out)
     return read_table(spark, out)
 
@@ -84,7 +84,7 @@ def score_loan_requests(spark: SparkSession, folder: str, out_path: str | None =
 def write_predictions_csv(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write scored requests as header CSV and read them back with the output types."""
     scored = score_loans(spark, folder)
-    out = out_path or job_path(spark, "csv", "loan_predictions")
+    out = out_path or output_path(spark, "csv", "loan_predictions", folder)
     write_csv(scored, out)
     return read_csv(spark, out, scored.schema)
 
@@ -95,7 +95,7 @@ def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -
     Both probabilities sit on the same row, so repeated request rows need no key.
     """
     fitted = mdl.fit_default_model(history(spark, folder))
-    target = path or job_path(spark, "models", "roundtrip")
+    target = path or output_path(spark, "models", "roundtrip", folder)
     mdl.save_model(fitted, target)
     fresh = spark.newSession()
     reloaded = PipelineModel.read().session(fresh).load(target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators import trips as ops
-from riskfold.session import job_path
+from riskfold.session import output_path
 from riskfold.sources import read_table, read_trips, table_path, write_table
 
 
@@ -50,6 +50,6 @@ def approx_trip_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def dedupe_trips(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the trip table with one row per trip id and return the written table."""
-    out = out_path or job_path(spark, "tables", "trips_deduplicated")
+    out = out_path or output_path(spark, "tables", "trips_deduplicated", folder)
     write_table(ops.dedupe_trips(_trips(spark, folder)), out)
     return read_table(spark, out)

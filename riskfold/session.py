@@ -7,6 +7,7 @@ can reach.  Only a local session without that setting gets a fresh private folde
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -59,3 +60,9 @@ def work_root(spark: SparkSession) -> str:
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return os.path.join(work_root(spark), *parts)
+
+
+def output_path(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """Output folder of a job, distinct for each source folder it reads."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return job_path(spark, kind, f"{name}-{tag}")

@@ -2,7 +2,7 @@
 
 CSV is written with ``"`` as both quote and escape character, so text holding
 commas, quotes or line breaks survives; nulls are empty fields and empty text is
-written as ``""``.  Reading back uses the same options plus ``multiLine`` and the
+written as ``""``; surrounding spaces are kept.  Reading back uses the same options plus ``multiLine`` and the
 writer's schema.  Timestamps keep microseconds.
 """
 
@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

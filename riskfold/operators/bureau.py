@@ -215,8 +215,10 @@ def features_or_rejections(pulls: DataFrame, as_of: datetime | None = None) -> D
     """
     as_of = as_of or AS_OF
     parsed = parse_payload(pulls)
-    staged = parsed.select(
-        "pull_id", "application_id", "pulled_at", "payload", F.col("is_report"), *report_sections(F.col("report"))
+    staged = with_derived(
+        parsed.select(
+            "pull_id", "application_id", "pulled_at", "payload", F.col("is_report"), *report_sections(F.col("report"))
+        )
     )
     ok = F.col("is_report")
     features = F.struct(*[c for c in all_feature_columns(as_of)][1:])
@@ -343,13 +345,49 @@ def _phone_dates(key: str) -> Column:
     return F.transform(F.col("telephonehistory"), lambda e: dmy_date(_key(e, key)))
 
 
+def _latest_job() -> Column:
+    # Greatest valid date wins; a struct compares field by field, so ties (and the
+    # all-invalid case, where every date is null) go to the smallest position.
+    candidates = F.transform(
+        F.col("employmenthistory"),
+        lambda e, i: F.struct(
+            dmy_date(_key(e, "updateondate")).alias("day"),
+            (-i).alias("neg_pos"),
+            _key(e, "occupation").alias("occupation"),
+            _key(e, "employerdetail").alias("employer"),
+        ),
+    )
+    return F.array_max(candidates)
+
+
+def _valid_moments() -> Column:
+    moments = F.transform(F.col("enquiryhistorytop"), lambda e: dmy_moment(e["daterequested"]))
+    return F.array_sort(_non_null(moments))
+
+
+# Per-report values that several features read, element by element.  They are
+# computed once in a projection of their own: referenced inside a lambda, an
+# inline expression would be re-evaluated for every element of the list.
+DERIVED = {
+    "_home_dates": lambda: _phone_dates("homenoupdatedondate"),
+    "_mobile_dates": lambda: _phone_dates("mobilenoupdatedondate"),
+    "_latest_job": _latest_job,
+    "_moments": _valid_moments,
+}
+
+
+def with_derived(reports: DataFrame) -> DataFrame:
+    """Add the shared per-report values the feature expressions read."""
+    return reports.withColumns({name: make() for name, make in DERIVED.items()})
+
+
 def phone_recency(as_of: datetime = AS_OF) -> dict[str, Column]:
     both_keys = _holds_key("telephonehistory", "homenoupdatedondate") & _holds_key(
         "telephonehistory", "mobilenoupdatedondate"
     )
     out = {}
-    for name, key in [("Days_Since_Home_Update", "homenoupdatedondate"), ("Days_Since_Mobile_Update", "mobilenoupdatedondate")]:
-        out[name] = F.when(both_keys, days_from_date(F.array_max(_phone_dates(key)), as_of))
+    for name, dates in [("Days_Since_Home_Update", "_home_dates"), ("Days_Since_Mobile_Update", "_mobile_dates")]:
+        out[name] = F.when(both_keys, days_from_date(F.array_max(F.col(dates)), as_of))
     return out
 
 
@@ -379,28 +417,17 @@ def _mean_neighbour_gap(dates: Column) -> Column:
 
 def phone_update_frequency() -> dict[str, Column]:
     out = {}
-    for name, key in [
-        ("Home_Phone_Update_Frequency", "homenoupdatedondate"),
-        ("Mobile_Phone_Update_Frequency", "mobilenoupdatedondate"),
+    for name, key, dates in [
+        ("Home_Phone_Update_Frequency", "homenoupdatedondate", "_home_dates"),
+        ("Mobile_Phone_Update_Frequency", "mobilenoupdatedondate", "_mobile_dates"),
     ]:
-        out[name] = F.when(_holds_key("telephonehistory", key), _mean_neighbour_gap(_phone_dates(key)))
+        out[name] = F.when(_holds_key("telephonehistory", key), _mean_neighbour_gap(F.col(dates)))
     return out
 
 
 def employment_features(as_of: datetime = AS_OF, with_employer: bool = True) -> dict[str, Column]:
     emp = F.col("employmenthistory")
-    # Greatest valid date wins; a struct compares field by field, so ties (and the
-    # all-invalid case, where every date is null) go to the smallest position.
-    candidates = F.transform(
-        emp,
-        lambda e, i: F.struct(
-            dmy_date(_key(e, "updateondate")).alias("day"),
-            (-i).alias("neg_pos"),
-            _key(e, "occupation").alias("occupation"),
-            _key(e, "employerdetail").alias("employer"),
-        ),
-    )
-    latest = F.array_max(candidates)
+    latest = F.col("_latest_job")
     has_date_key = _holds_key("employmenthistory", "updateondate")
     empty = F.size(emp) == 0
     out = {
@@ -434,7 +461,7 @@ def enquiry_counts() -> dict[str, Column]:
 
 
 def enquiry_timing(as_of: datetime = AS_OF) -> dict[str, Column]:
-    moments = F.array_sort(_non_null(F.transform(F.col("enquiryhistorytop"), lambda e: dmy_moment(e["daterequested"]))))
+    moments = F.col("_moments")
     n = F.size(moments)
     later = F.slice(moments, 2, F.greatest(n - 1, F.lit(0)))
     whole_day_gaps = F.transform(later, lambda m, i: F.floor((m - F.get(moments, i)) / F.lit(86400)))
@@ -541,7 +568,7 @@ def _group_columns(name: str, as_of: datetime) -> dict[str, Column]:
 def feature_group(reports: DataFrame, name: str, as_of: datetime = AS_OF) -> DataFrame:
     """One feature group for every report row: ``pull_id``, ``application_id`` and its columns."""
     cols = _group_columns(name, as_of)
-    return reports.select("pull_id", "application_id", *[c.alias(n) for n, c in cols.items()])
+    return with_derived(reports).select("pull_id", "application_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def all_feature_columns(as_of: datetime = AS_OF) -> list[Column]:
@@ -555,7 +582,7 @@ def all_feature_columns(as_of: datetime = AS_OF) -> list[Column]:
 
 def bureau_features(reports: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """``pull_id`` and the 48 features for every report row (one narrow projection)."""
-    return reports.select("pull_id", *all_feature_columns(as_of))
+    return with_derived(reports).select("pull_id", *all_feature_columns(as_of))
 
 
 def distinct_pulls(df: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def bureau_features(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 
 def latest_bureau_features(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Features of the most recent usable pull of each application."""
-    reports = _reports(spark, folder)
+    reports = ops.with_derived(_reports(spark, folder))
     features = reports.select("pull_id", "pulled_at", *ops.all_feature_columns(as_of))
     return ops.latest_by_application(features)
 

@@ -24,10 +24,15 @@ def _store_path(spark: SparkSession, folder: str, kind: str, settings: dict) ->
     return job_path(spark, "models", f"{kind}-{mdl.store_key(fingerprint, sorted(settings.items()))}")
 
 
+def full_model_path(spark: SparkSession, folder: str, settings: dict | None = None) -> str:
+    """Where the model fitted on every labelled row of ``folder`` is stored."""
+    return _store_path(spark, folder, "all-rows", {**mdl.GBT_SETTINGS, **(settings or {})})
+
+
 def full_model(spark: SparkSession, folder: str, settings: dict | None = None) -> PipelineModel:
     """The default model fitted on every labelled history row (stored, then reused)."""
     settings = {**mdl.GBT_SETTINGS, **(settings or {})}
-    path = _store_path(spark, folder, "all-rows", settings)
+    path = full_model_path(spark, folder, settings)
     return mdl.fit_or_load(spark, path, lambda: mdl.fit_default_model(history(spark, folder), settings))
 
 

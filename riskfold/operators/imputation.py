@@ -7,7 +7,9 @@ Analysis
     arithmetic on those counts.
 
 Fill values
-    Exact medians use Spark's ``median``.  Modes are computed as distributed value
+    Exact medians bracket the middle ranks with a bounded-memory quantile sketch
+    and order only the distinct values inside the bracket (:func:`exact_medians`),
+    so no group's values are gathered in one task.  Modes are computed as distributed value
     counts, ``groupBy(column, [label,] value).count()``, followed by a ``min_by``
     that prefers non-null values, then the highest count, then the smallest text
     in binary order; both steps combine on the map side, so a very frequent value
@@ -179,24 +181,80 @@ def must_impute_columns(df: DataFrame, label: str = LABEL) -> list[str]:
 # ---------------------------------------------------------------------------
 
 
+# Rank margin, in units of the sketch's relative error, of the bracket around the middle ranks.
+BRACKET_MARGIN = 2.0
+# Largest number of distinct values the exact step may have to order within one group.
+BRACKET_TARGET = 1_000_000
+
+
+def _long_values(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v")) for c in columns])
+    return df.select(*keys, F.inline(rows)).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+
+
+def exact_medians(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Exact interpolated median of each column (per group of ``keys``), computed at scale.
+
+    No group's values are gathered in one task.  A ``percentile_approx`` sketch
+    (bounded memory, rank error at most ``n / accuracy``) brackets the two middle
+    ranks; one more pass counts the rows below the bracket and the rows of each
+    distinct value inside it.  Only those distinct values (a few per ten thousand
+    rows, and repeated values collapse into one count) are ordered per group to
+    find the values at ranks ``(n - 1) // 2`` and ``n // 2``.  The sketch accuracy
+    grows with the largest group so that bracket stays small.
+
+    Returns ``*keys, column_name, median``, one row per group holding a non-null value.
+    """
+    keys = list(keys or [])
+    group = keys + ["column_name"]
+    long = _long_values(df, columns, keys)
+    largest = long.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    accuracy = int(max(10000, min(2**31 - 1, 4 * BRACKET_MARGIN * largest / BRACKET_TARGET)))
+    margin = BRACKET_MARGIN / accuracy
+    bracket = long.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("q"),
+    ).select(*group, "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
+    near = long.join(F.broadcast(bracket), group).filter(F.col("v") <= F.col("hi"))
+    counted = near.groupBy(*group, "n", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("value")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    from pyspark.sql import Window
+
+    below = F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).over(Window.partitionBy(*group))
+    running = F.sum(F.when(F.col("value").isNotNull(), F.col("c")).otherwise(0)).over(
+        Window.partitionBy(*group).orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ranked = counted.withColumn("end", below + running).withColumn("start", F.col("end") - F.col("c"))
+    k1 = F.floor((F.col("n") - 1) / 2)
+    k2 = F.floor(F.col("n") / 2)
+    at = lambda k: F.max(F.when(F.col("value").isNotNull() & (F.col("start") <= k) & (k < F.col("end")), F.col("value")))
+    return ranked.groupBy(*group).agg(((at(k1) + at(k2)) / 2.0).alias("median"))
+
+
+def _column_rows(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """One row per column name (and per distinct key value present)."""
+    base = df.select(*keys).distinct() if keys else df.sparkSession.range(1).select()
+    names = F.array(*[F.lit(c) for c in columns])
+    return base.select(*keys, F.explode(names).alias("column_name"))
+
+
 def global_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact median of each listed numeric column over all its non-null values."""
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, median double")
-    agg = df.agg(*[F.median(F.col(f"`{c}`").cast("double")).alias(f"v{i}") for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").alias("median")) for i, c in enumerate(columns)])
-    return agg.select(F.inline(rows))
+    medians = exact_medians(df, columns)
+    return _column_rows(df, columns, []).join(medians, "column_name", "left").select("column_name", "median")
 
 
 def class_medians(df: DataFrame, columns: list[str], label: str = LABEL) -> DataFrame:
     """Exact median of each listed numeric column within each non-null label value."""
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, label int, median double")
-    agg = df.filter(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(
-        *[F.median(F.col(f"`{c}`").cast("double")).alias(f"v{i}") for i, c in enumerate(columns)]
-    )
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").alias("median")) for i, c in enumerate(columns)])
-    return agg.select("label", F.inline(rows)).select("column_name", F.col("label").cast("int"), "median")
+    labelled = df.filter(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("int"))
+    medians = exact_medians(labelled, columns, ["label"])
+    pairs = _column_rows(labelled, columns, ["label"])
+    return pairs.join(medians, ["label", "column_name"], "left").select("column_name", "label", "median")
 
 
 def _stacked_values(df: DataFrame, columns: list[str], extra: list[str]) -> DataFrame:

@@ -113,14 +113,28 @@ def interaction_name(level: str) -> str:
 
 
 def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per text column, each distinct non-null value with its 0-based code in binary order."""
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level")) for c in columns])
-    distinct = df.select(F.inline(rows)).filter(F.col("level").isNotNull()).distinct()
-    # The window partitions by column: each task sorts the distinct values of one column.
+    """Per text column, each distinct non-null value with its 0-based code in binary order.
+
+    The rank is computed without gathering a column's levels in one task: the
+    distinct levels are range-partitioned by (column, level), numbered within
+    each partition, and shifted by the number of levels of the same column in
+    earlier partitions (a table of one row per partition and column).
+    """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("column_name").orderBy("level")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level")) for c in columns])
+    distinct = df.select(F.inline(rows)).filter(F.col("level").isNotNull()).distinct()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = distinct.repartitionByRange(parts, "column_name", "level").withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", "column_name").orderBy("level"))
+    )
+    sizes = ranged.groupBy("_part", "column_name").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    return local.join(F.broadcast(offsets.select("_part", "column_name", "_offset")), ["_part", "column_name"]).select(
+        "column_name", "level", (F.col("_offset") + F.col("_local") - 1).cast("int").alias("code")
+    )
 
 
 def unseen_levels(requests: DataFrame, history: DataFrame, columns: list[str]) -> DataFrame:

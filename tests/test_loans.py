@@ -203,3 +203,38 @@ def test_unseen_levels_cover_only_new_values(spark, odd):
     for r in unseen.limit(20).collect():
         assert hist.filter(F.col(r["column_name"]) == r["level"]).count() == 0
     assert set(r[0] for r in unseen.select("column_name").distinct().collect()) <= set(LOAN_TEXT_COLUMNS)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-5, 5).map(float))), min_size=0, max_size=60),
+    st.integers(0, 40),
+)
+def test_exact_medians_property(spark, rows, heavy):
+    # Random labelled values plus one value repeated many times (a third or more of a class).
+    rows = rows + [(1, 2.0)] * heavy
+    df = spark.createDataFrame([(i, y, x) for i, (y, x) in enumerate(rows)], "loan_id bigint, default int, x double")
+    got = {(r["column_name"], r["label"]): r["median"] for r in imp.class_medians(df, ["x"]).collect()}
+    exp = {}
+    for y in {y for y, _ in rows}:
+        exp[("x", y)] = _median([x for yy, x in rows if yy == y and x is not None])
+    assert got.keys() == exp.keys()
+    for k, v in exp.items():
+        assert got[k] == (pytest.approx(v) if v is not None else None)
+    (g,) = imp.global_medians(df, ["x"]).collect() if rows else [None]
+    if g is not None:
+        assert g["median"] == (pytest.approx(_median([x for _, x in rows if x is not None])) if any(x is not None for _, x in rows) else None)
+
+
+def test_category_codes_are_dense_ranks(spark, medium):
+    got = jobs.encode_categories(spark, medium)
+    by_col = {}
+    for r in got.collect():
+        by_col.setdefault(r["column_name"], []).append((r["level"], r["code"]))
+    for col, pairs in by_col.items():
+        levels = sorted((l for l, _ in pairs), key=lambda s: s.encode("utf-8"))
+        assert sorted(pairs, key=lambda p: p[1]) == [(l, i) for i, l in enumerate(levels)], col

@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
@@ -30,11 +29,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Stands for "null" while reading: the parser turns an unquoted empty field into it,
+# while a quoted empty field stays empty text.  It never occurs as a whole field.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with the given column types."""
+    """Read a folder written by :func:`write_csv` with the given column types.
+
+    An unquoted empty field reads as null and a quoted one (``""``) as empty text.
+    """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

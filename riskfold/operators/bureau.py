@@ -242,6 +242,33 @@ def quarantine(pulls: DataFrame) -> DataFrame:
     )
 
 
+def pull_summary(pulls: DataFrame) -> DataFrame:
+    """Per application: distinct pulls, usable reports, rejections by reason, pull times.
+
+    One aggregate over the classified pulls; repeated deliveries count once.  It
+    shows how complete the bureau feed is for each application.
+    """
+    classified = (
+        parse_payload(distinct_pulls(pulls.select("pull_id", "application_id", "pulled_at", "payload")))
+        .select(
+            "application_id",
+            "pulled_at",
+            "is_report",
+            F.when(~F.col("is_report"), rejection_reason()).alias("reason"),
+        )
+    )
+    return classified.groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("pulls"),
+        F.count_if("is_report").alias("reports"),
+        F.count_if(F.col("reason") == "null").alias("null_payloads"),
+        F.count_if(F.col("reason") == "invalid_json").alias("invalid_payloads"),
+        F.count_if(F.col("reason") == "no_report").alias("non_report_payloads"),
+        F.min("pulled_at").alias("first_pulled_at"),
+        F.max("pulled_at").alias("last_pulled_at"),
+        F.max(F.when(F.col("is_report"), F.col("pulled_at"))).alias("last_report_pulled_at"),
+    )
+
+
 def history_sizes(reports: DataFrame) -> DataFrame:
     """One row per report with the number of entries of each normalised history."""
     return reports.select(

@@ -163,6 +163,21 @@ def installment_plan_default_rates(df: DataFrame, column: str = "installment_pla
     )
 
 
+def default_rates_by_category(df: DataFrame, columns: list[str], label: str = LABEL) -> DataFrame:
+    """Loans, defaults and default rate for every level (null included) of each text column.
+
+    One pass: the text columns are unpivoted into (column, level) rows of the
+    labelled loans and counted with map-side combining.
+    """
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level")) for c in columns])
+    labelled = df.filter(F.col(label).isNotNull()).select(F.col(label).alias("_y"), F.inline(rows))
+    return (
+        labelled.groupBy("column_name", "level")
+        .agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col("_y") == 1).alias("defaults"))
+        .withColumn("default_rate", F.col("defaults") / F.col("loans"))
+    )
+
+
 def split_features_label(df: DataFrame, label: str = LABEL, key: str = "loan_id") -> tuple[DataFrame, DataFrame]:
     """Feature rows and label rows, both keyed; ``Unnamed: 0`` is dropped from both."""
     if label not in df.columns:

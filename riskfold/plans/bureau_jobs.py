@@ -106,6 +106,11 @@ def latest_bureau_features(spark: SparkSession, folder: str, as_of: datetime = A
     return ops.latest_by_application(features)
 
 
+def bureau_pull_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per application: pulls, usable reports, rejections by reason and pull times."""
+    return ops.pull_summary(_pulls(spark, folder))
+
+
 def parse_bureau_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct report pulls with the size of each normalised history."""
     return ops.distinct_pulls(ops.history_sizes(_reports(spark, folder)))

@@ -229,6 +229,13 @@ def installment_plan_default_rates(spark: SparkSession, folder: str) -> DataFram
     return ops.installment_plan_default_rates(history(spark, folder))
 
 
+def default_rates_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate for every level of every text loan column."""
+    df = history(spark, folder)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return ops.default_rates_by_category(df, text)
+
+
 def unseen_levels_in_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Text values in the requests that never occur in the training loans."""
     req = requests(spark, folder)

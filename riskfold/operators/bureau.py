@@ -617,7 +617,7 @@ def distinct_pulls(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["pull_id"])
 
 
-def latest_by_application(features: DataFrame, reports: DataFrame | None = None) -> DataFrame:
+def latest_by_application(features: DataFrame) -> DataFrame:
     """Per application, the feature row of the latest pull (ties to the greatest pull id).
 
     ``features`` must carry ``pulled_at``.  One ``max_by`` aggregate: partial

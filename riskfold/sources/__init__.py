@@ -8,6 +8,7 @@ from riskfold.sources.tables import (
     read_loans_csv,
     read_trips,
     require_columns,
+    spread,
     table_path,
 )
 
@@ -20,6 +21,7 @@ __all__ = [
     "read_table",
     "read_trips",
     "require_columns",
+    "spread",
     "table_path",
     "write_csv",
     "write_table",

@@ -62,9 +62,23 @@ def read_loan_requests(spark: SparkSession, path: str) -> DataFrame:
     return _typed_parquet(spark, path, schemas.LOAN_REQUESTS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields too few splits.
+
+    A parquet file is split by row group, so a small table stored as one row group
+    is read by one task.  For CPU-heavy work such as JSON parsing the rows are then
+    spread round-robin; a large table already has more splits than cores and is
+    left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bureau_pulls(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bureau pulls: ids, pull time and the JSON payload as text."""
-    return spark.read.schema(schemas.BUREAU_PULLS).parquet(path)
+    """Raw bureau pulls: ids, pull time and the JSON payload as text, spread for parsing."""
+    return spread(spark.read.schema(schemas.BUREAU_PULLS).parquet(path))
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -58,4 +58,7 @@ def test_filters_reach_the_trip_scan(spark, medium):
 
 def test_history_rows_shuffle_once(spark, medium):
     plan = plan_of(bureau_jobs.enquiry_history_rows(spark, medium))
-    assert plan.count("Exchange") == 1
+    # One shuffle on keys; a round-robin spread appears only when the scan has fewer splits than cores.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange RoundRobinPartitioning") <= 1
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") + plan.count("Exchange RoundRobinPartitioning")

@@ -63,7 +63,7 @@ def dmy_moment(c: Column) -> Column:
 
 
 def as_of_seconds(as_of: datetime) -> int:
-    """Naive epoch seconds of a reference moment."""
+    """Naive epoch seconds of a moment such as the as-of time."""
     delta = as_of - datetime(1970, 1, 1)
     return delta.days * SECONDS_PER_DAY + delta.seconds
 

@@ -6,7 +6,7 @@ Training
     column is then indexed with ``StringIndexer`` (levels in ascending order, an
     extra code for unseen or null values), leftover numeric nulls are replaced by
     a fitted value below the column minimum, and a ``GBTClassifier`` is trained
-    with the reference settings: 100 trees of depth 9, learning rate
+    with the standard settings: 100 trees of depth 9, learning rate
     0.16455239155781587, every row and feature for each tree, seed 42.  Indexed
     columns carry nominal metadata, so trees split on them as categories.
 

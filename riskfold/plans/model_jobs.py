@@ -110,7 +110,7 @@ def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -
     return both.select("request_id", "probability_in_memory", "probability_reloaded")
 
 
-# Candidate settings searched by the tuning job besides the reference settings.
+# Candidate settings searched by the tuning job besides the standard settings.
 TUNING_GRID = [
     {"maxDepth": 3, "maxIter": 50, "stepSize": 0.1},
     {"maxDepth": 5, "maxIter": 50, "stepSize": 0.1},

@@ -1,4 +1,4 @@
-"""Loan analysis, imputation and features: fixture cases and brute-force checks."""
+"""Loan analysis, imputation and features: hand-derived cases and brute-force checks."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from riskfold.operators import loans as ops
 from riskfold.plans import loan_jobs as jobs
 from riskfold.schemas import LOAN_HISTORY, LOAN_TEXT_COLUMNS
 
-# The one sample loan row of the reference (a table without a label).
+# A sample loan export row (a table without a label).
 SAMPLE = {
     "loan_id": 1, "checking_balance": None, "months_loan_duration": 5, "credit_history": "repaid",
     "purpose": "business", "amount": 3448.0, "savings_balance": 3.0, "employment_length": "7 years",

@@ -1,6 +1,6 @@
 """Default model: held-out quality, scoring laws and persistence.
 
-Models are fitted with the reference settings through the model store, so a
+Models are fitted with the standard settings through the model store, so a
 session fits each one once.
 """
 

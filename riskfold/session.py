@@ -43,17 +43,17 @@ def work_root(spark: SparkSession) -> str:
     machine-local folder is not visible to executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and context_dir.isDefined():
+        root = context_dir.get()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="riskfold-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    if not context_dir.isDefined():
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

@@ -206,6 +206,22 @@ def parse_reports(pulls: DataFrame) -> DataFrame:
     return kept.select("pull_id", "application_id", "pulled_at", *report_sections(F.col("report")))
 
 
+def document_features(documents: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The 48 features of report documents read with :func:`riskfold.sources.read_bureau_json`.
+
+    One row per document holding an object at ``data.consumerfullcredit``;
+    ``application_id`` comes from the document.
+    """
+    as_of = as_of or AS_OF
+    r = F.col("data")["consumerfullcredit"]
+    kept = documents.select(
+        F.col("application_id").try_cast("bigint").alias("application_id"),
+        F.explode(F.when(r.isNotNull(), F.array(r))).alias("report"),
+    )
+    reports = with_derived(kept.select("application_id", *report_sections(F.col("report"))))
+    return reports.select(*all_feature_columns(as_of))
+
+
 def features_or_rejections(pulls: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Every pull once parsed: a ``features`` struct for reports, else a rejection.
 

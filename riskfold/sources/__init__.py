@@ -2,6 +2,7 @@
 
 from riskfold.sources.files import read_csv, read_table, write_csv, write_table
 from riskfold.sources.tables import (
+    read_bureau_json,
     read_bureau_pulls,
     read_loan_history,
     read_loan_requests,
@@ -13,6 +14,7 @@ from riskfold.sources.tables import (
 )
 
 __all__ = [
+    "read_bureau_json",
     "read_bureau_pulls",
     "read_csv",
     "read_loan_history",

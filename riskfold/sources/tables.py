@@ -81,6 +81,22 @@ def read_bureau_pulls(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(schemas.BUREAU_PULLS).parquet(path))
 
 
+def read_bureau_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Bureau report documents from JSON files, with the explicit report schema.
+
+    With ``multi_line`` each file holds one report or an array of reports (a
+    whole file is one split, so prefer JSON Lines for large inputs); without it
+    every line is one report.  Histories are captured as raw JSON text, exactly as
+    when payloads are parsed from a table.
+    """
+    return (
+        spark.read.schema(schemas.REPORT_DOCUMENT_WITH_CORRUPT)
+        .option("multiLine", multi_line)
+        .option("columnNameOfCorruptRecord", schemas.CORRUPT)
+        .json(path)
+    )
+
+
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Bike-share trip records."""
     return spark.read.schema(schemas.BIKE_TRIPS).parquet(path)

@@ -295,3 +295,24 @@ def test_features_csv_round_trip(spark, odd, scratch):
     assert back.dtypes == features.dtypes
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, features.collect()), key=repr)
     assert back.filter(F.col("Latest_Occupation").isNull()).count() == features.filter(F.col("Latest_Occupation").isNull()).count()
+
+
+def test_json_documents_single_and_array(spark, scratch):
+    from riskfold.sources import read_bureau_json
+
+    doc = sample_payload()
+    os.makedirs(f"{scratch}/docs")
+    with open(f"{scratch}/docs/one.json", "w") as f:
+        json.dump(doc, f, indent=2)
+    other = json.loads(json.dumps(doc))
+    other["application_id"] = 2
+    with open(f"{scratch}/docs/many.json", "w") as f:
+        json.dump([other, other], f, indent=2)
+    rows = ops.document_features(read_bureau_json(spark, f"{scratch}/docs"), SAMPLE_AS_OF).collect()
+    assert sorted(r["application_id"] for r in rows) == [1, 2, 2]
+    assert all(r["Total_Good_Accounts"] == 6 and r["Avg_Time_Between_Enquiries"] == 13.5 for r in rows)
+    assert list(rows[0].asDict()) == ops.FEATURE_COLUMNS
+    with open(f"{scratch}/lines.json", "w") as f:
+        f.write(json.dumps(doc) + "\n" + json.dumps(other) + "\n")
+    lines = ops.document_features(read_bureau_json(spark, f"{scratch}/lines.json", multi_line=False), SAMPLE_AS_OF)
+    assert lines.count() == 2

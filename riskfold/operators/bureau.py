@@ -115,8 +115,12 @@ FEATURE_COLUMNS = [
 # ---------------------------------------------------------------------------
 
 
+# White space JSON allows before a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
 def _first_char(payload: Column) -> Column:
-    return F.substring(F.ltrim(payload), 1, 1)
+    return F.substring(F.ltrim(payload, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
 def parse_payload(pulls: DataFrame) -> DataFrame:

@@ -171,10 +171,10 @@ def test_one_enquiry_and_future_and_periodnum_cutoff(spark):
 
 def test_payload_kinds_and_quarantine(spark):
     good = json.dumps(sample_payload())
-    payloads = [good, "[" + good + "]", "[" + good + "," + good + "]", "{}", good[:200], None, "[]", '"text"']
+    payloads = [good, "[" + good + "]", "[" + good + "," + good + "]", "{}", good[:200], None, "[]", '"text"', "\n\t " + good]
     pulls = pulls_of(spark, payloads)
     reports = ops.parse_reports(pulls).select("pull_id").collect()
-    assert sorted(r[0] for r in reports) == [1, 2]
+    assert sorted(r[0] for r in reports) == [1, 2, 9]
     reasons = {r["pull_id"]: r["reason"] for r in ops.quarantine(pulls).collect()}
     assert reasons == {3: "no_report", 4: "no_report", 5: "invalid_json", 6: "null", 7: "no_report", 8: "no_report"}
 

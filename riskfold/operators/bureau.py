@@ -24,6 +24,7 @@ De-duplication
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -423,9 +424,14 @@ DERIVED = {
 }
 
 
+@functools.lru_cache(maxsize=1)
+def _derived_items() -> tuple[tuple[str, Column], ...]:
+    return tuple((name, make()) for name, make in DERIVED.items())
+
+
 def with_derived(reports: DataFrame) -> DataFrame:
     """Add the shared per-report values the feature expressions read."""
-    return reports.withColumns({name: make() for name, make in DERIVED.items()})
+    return reports.withColumns(dict(_derived_items()))
 
 
 def phone_recency(as_of: datetime = AS_OF) -> dict[str, Column]:
@@ -607,9 +613,20 @@ FEATURE_GROUPS = {
 _DATED_GROUPS = {"phone_recency", "employment_features", "enquiry_timing", "delinquency_features", "personal_features"}
 
 
-def _group_columns(name: str, as_of: datetime) -> dict[str, Column]:
+@functools.lru_cache(maxsize=64)
+def _group_items(name: str, as_of: datetime) -> tuple[tuple[str, Column], ...]:
     fn = FEATURE_GROUPS[name]
-    return fn(as_of) if name in _DATED_GROUPS else fn()
+    return tuple((fn(as_of) if name in _DATED_GROUPS else fn()).items())
+
+
+def _group_columns(name: str, as_of: datetime) -> dict[str, Column]:
+    """The named expressions of one feature group.
+
+    Building the expression trees costs about a second of Python and Py4J calls, so
+    they are built once per group and as-of time and reused; they are unresolved
+    expressions, valid in any DataFrame.
+    """
+    return dict(_group_items(name, as_of))
 
 
 def feature_group(reports: DataFrame, name: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -618,13 +635,17 @@ def feature_group(reports: DataFrame, name: str, as_of: datetime = AS_OF) -> Dat
     return with_derived(reports).select("pull_id", "application_id", *[c.alias(n) for n, c in cols.items()])
 
 
-def all_feature_columns(as_of: datetime = AS_OF) -> list[Column]:
-    """The 48 feature expressions (``application_id`` first) in output order."""
+@functools.lru_cache(maxsize=16)
+def _feature_tuple(as_of: datetime) -> tuple[Column, ...]:
     merged: dict[str, Column] = {"application_id": F.col("application_id")}
     for name in FEATURE_GROUPS:
-        cols = employment_features(as_of, with_employer=False) if name == "employment_features" else _group_columns(name, as_of)
-        merged.update(cols)
-    return [merged[n].alias(n) for n in FEATURE_COLUMNS]
+        merged.update(_group_columns(name, as_of))
+    return tuple(merged[n].alias(n) for n in FEATURE_COLUMNS)
+
+
+def all_feature_columns(as_of: datetime = AS_OF) -> list[Column]:
+    """The 48 feature expressions (``application_id`` first) in output order."""
+    return list(_feature_tuple(as_of))
 
 
 def bureau_features(reports: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

@@ -11,6 +11,27 @@ import duckdb
 TABLES = ["loan_history", "loan_requests", "bureau_reports", "bike_trips"]
 
 
+SPARK_TO_DUCK = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "boolean": "BOOLEAN",
+    "timestamp_ntz": "TIMESTAMP",
+    "date": "DATE",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def duck_types(folder: str, sql: str) -> list[str]:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [str(d[1]) for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+
+
 def duck(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -48,6 +69,8 @@ def rows_of(df):
 def assert_same(df, folder: str, sql: str, float_tol: float = 1e-6):
     cols, expected = duck(folder, sql)
     assert df.columns == cols, (df.columns, cols)
+    types = [SPARK_TO_DUCK.get(t, t) for _, t in df.dtypes]
+    assert types == duck_types(folder, sql), (types, duck_types(folder, sql))
     got = sorted(rows_of(df), key=_key)
     exp = sorted([tuple(_norm(v) for v in r) for r in expected], key=_key)
     assert len(got) == len(exp), (len(got), len(exp))

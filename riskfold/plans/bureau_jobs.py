@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import bureau as ops
-from riskfold.schemas import BUREAU_PULLS
 from riskfold.session import output_path
-from riskfold.sources import read_bureau_pulls, spread, read_csv, read_table, table_path, write_csv, write_table
+from riskfold.sources import read_bureau_pulls, read_csv, read_table, table_path, write_csv, write_table
 
 AS_OF = ops.AS_OF
 
@@ -189,7 +188,7 @@ def extract_features(
 def extract_bureau_features(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """End-to-end bureau job: read raw pulls, quarantine unusable ones, write the features."""
     root = out_root or output_path(spark, "jobs", "bureau_extract", folder)
-    pulls = spread(spark.read.schema(BUREAU_PULLS).parquet(table_path(folder, "bureau_reports")))
+    pulls = _pulls(spark, folder)
     return extract_features(spark, pulls, f"{root}/features", f"{root}/quarantine")
 
 

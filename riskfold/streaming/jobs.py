@@ -20,7 +20,6 @@ and neither loses nor repeats input.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.ml import PipelineModel

@@ -114,10 +114,14 @@ def _model_inputs(featured: DataFrame, label: str) -> tuple[list[str], list[str]
     return text, numeric
 
 
-def fit_default_model(train: DataFrame, settings: dict | None = None, label: str = LABEL) -> PipelineModel:
-    """Fit the whole scoring pipeline on the rows of ``train`` with a non-null label."""
-    settings = {**GBT_SETTINGS, **(settings or {})}
-    labelled = train.filter(F.col(label).isNotNull())
+def fit_loan_features(labelled: DataFrame, label: str = LABEL) -> tuple[PipelineModel, list[str], list[str]]:
+    """Fit the feature chain and the category encoding on labelled rows.
+
+    Returns the fitted stages as one ``PipelineModel`` and the names of the text
+    and numeric feature columns it produces.  Text columns are encoded by
+    ``StringIndexer`` into ``<column>__code``: levels in ascending order, one more
+    code for unseen or null values.
+    """
     chain = fit_feature_chain(labelled)
     featured = chain.transform(labelled)
     text, numeric = _model_inputs(featured, label)
@@ -127,7 +131,16 @@ def fit_default_model(train: DataFrame, settings: dict | None = None, label: str
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
     ).fit(featured)
-    indexed = indexer.transform(featured)
+    return PipelineModel(stages=[*chain.stages, indexer]), text, numeric
+
+
+def fit_default_model(train: DataFrame, settings: dict | None = None, label: str = LABEL) -> PipelineModel:
+    """Fit the whole scoring pipeline on the rows of ``train`` with a non-null label."""
+    settings = {**GBT_SETTINGS, **(settings or {})}
+    labelled = train.filter(F.col(label).isNotNull())
+    features, text, numeric = fit_loan_features(labelled, label)
+    indexer = features.stages[-1]
+    indexed = features.transform(labelled)
     sentinel = NumericSentinel(inputCols=numeric).fit(indexed)
     assembler = VectorAssembler(inputCols=numeric + [c + CODE_SUFFIX for c in text], outputCol="features")
     max_levels = max([len(levels) + 1 for levels in indexer.labelsArray] or [2])
@@ -147,7 +160,7 @@ def fit_default_model(train: DataFrame, settings: dict | None = None, label: str
         trees = gbt.fit(assembled)
     finally:
         assembled.unpersist()
-    return PipelineModel(stages=[*chain.stages, indexer, sentinel, assembler, trees])
+    return PipelineModel(stages=[*features.stages, sentinel, assembler, trees])
 
 
 def probability_of_default(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from riskfold.operators import imputation as imp
 from riskfold.operators import loans as ops
-from riskfold.operators.model import feature_stages
+from riskfold.operators.model import fit_loan_features
 from riskfold.schemas import LABEL, LOAN_TEXT_COLUMNS
 from riskfold.sources import read_loan_history, read_loan_requests, table_path
 
@@ -217,11 +217,10 @@ def category_crosses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_loan_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and apply the whole loan feature chain on the labelled history."""
-    from pyspark.ml import Pipeline
-
+    """Fit and apply the whole loan feature chain, with category codes, on the labelled history."""
     df = history(spark, folder).filter(F.col(LABEL).isNotNull())
-    return Pipeline(stages=feature_stages()).fit(df).transform(df)
+    features, _, _ = fit_loan_features(df)
+    return features.transform(df)
 
 
 def installment_plan_default_rates(spark: SparkSession, folder: str) -> DataFrame:

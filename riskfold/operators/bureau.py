@@ -658,6 +658,21 @@ def distinct_pulls(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["pull_id"])
 
 
+def latest_usable_pulls(reports: DataFrame) -> DataFrame:
+    """Per application: the latest usable pull (ties to the greatest pull id), its time, and
+    the number of distinct usable pulls considered.
+
+    It audits the choice behind :func:`latest_by_application` without computing
+    features; one aggregate that combines on the map side.
+    """
+    order = F.struct("pulled_at", "pull_id")
+    return reports.groupBy("application_id").agg(
+        F.max_by("pull_id", order).alias("pull_id"),
+        F.max("pulled_at").alias("pulled_at"),
+        F.count_distinct("pull_id").alias("usable_pulls"),
+    ).select("application_id", "pull_id", "pulled_at", "usable_pulls")
+
+
 def latest_by_application(features: DataFrame) -> DataFrame:
     """Per application, the feature row of the latest pull (ties to the greatest pull id).
 

@@ -110,6 +110,12 @@ def bureau_pull_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.pull_summary(_pulls(spark, folder))
 
 
+def latest_usable_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per application, the pull chosen as its latest usable report."""
+    reports = _reports(spark, folder).select("pull_id", "application_id", "pulled_at")
+    return ops.latest_usable_pulls(reports)
+
+
 def parse_bureau_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct report pulls with the size of each normalised history."""
     return ops.distinct_pulls(ops.history_sizes(_reports(spark, folder)))

@@ -316,3 +316,9 @@ def test_json_documents_single_and_array(spark, scratch):
         f.write(json.dumps(doc) + "\n" + json.dumps(other) + "\n")
     lines = ops.document_features(read_bureau_json(spark, f"{scratch}/lines.json", multi_line=False), SAMPLE_AS_OF)
     assert lines.count() == 2
+
+
+def test_latest_usable_pulls_agree_with_latest_features(spark, odd):
+    chosen = {r["application_id"]: r["pull_id"] for r in jobs.latest_usable_pulls(spark, odd).collect()}
+    used = {r["application_id"]: r["pull_id"] for r in jobs.latest_bureau_features(spark, odd).select("application_id", "pull_id").collect()}
+    assert chosen == used

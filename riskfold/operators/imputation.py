@@ -345,8 +345,12 @@ def _fill_value(entry: dict, value) -> Column:
 
 
 def _source(entry: dict) -> Column:
+    """The planned column as it is filled: numeric columns as double, NaN as missing."""
     c = F.col(f"`{entry['name']}`")
-    return c.cast("double") if entry["kind"] == "numeric" else c
+    if entry["kind"] != "numeric":
+        return c
+    value = c.cast("double")
+    return F.when(~F.isnan(value), value)
 
 
 def add_missing_indicators(df: DataFrame, plan: dict) -> DataFrame:

@@ -56,7 +56,10 @@ LOG_LOSS_EPS = 1e-15
 
 
 class NumericSentinel(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Learn, per numeric column, a fill value one below the column minimum."""
+    """Learn, per numeric column, a fill value one below the column minimum.
+
+    The fitted model replaces null and NaN with it, since MLlib trees accept neither.
+    """
 
     inputCols = Param(Params._dummy(), "inputCols", "numeric columns", TypeConverters.toListString)
 
@@ -87,9 +90,11 @@ class NumericSentinelModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fills = json.loads(self.getOrDefault("fillJson"))
         present = {c: v for c, v in fills.items() if c in dataset.columns}
-        return dataset.withColumns(
-            {c: F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float(v))) for c, v in present.items()}
-        )
+        def filled(c: str, v: float):
+            value = F.col(f"`{c}`").cast("double")
+            return F.coalesce(F.when(~F.isnan(value), value), F.lit(float(v)))
+
+        return dataset.withColumns({c: filled(c, v) for c, v in present.items()})
 
 
 def feature_stages(with_flags_and_crosses: bool = True, fill: bool = True) -> list:

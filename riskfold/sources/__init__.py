@@ -11,6 +11,7 @@ from riskfold.sources.tables import (
     require_columns,
     spread,
     table_path,
+    typed_columns,
 )
 
 __all__ = [
@@ -25,6 +26,7 @@ __all__ = [
     "require_columns",
     "spread",
     "table_path",
+    "typed_columns",
     "write_csv",
     "write_table",
 ]

@@ -27,11 +27,15 @@ def _nan_to_null(c: str, dtype: T.DataType) -> Column:
     return F.col(c)
 
 
-def _typed_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
+def typed_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Project ``schema``'s columns of ``df``, with floating NaN turned into null."""
     return df.select([_nan_to_null(f.name, f.dataType) for f in schema.fields])
 
 
+def _typed_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return typed_columns(spark.read.schema(schema).parquet(path), schema)
+
+
 def require_columns(spark: SparkSession, path: str, required: list[str], fmt: str = "parquet") -> None:
     """Fail when the stored table lacks a required column.
 

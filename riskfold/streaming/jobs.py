@@ -32,16 +32,20 @@ from riskfold.operators import bureau as bureau_ops
 from riskfold.operators import model as mdl
 from riskfold.operators import trips as trip_ops
 from riskfold.session import output_path
+from riskfold.sources import typed_columns
 
 DEDUPLICATION_DELAY = "30 days"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of the parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``."""
+    """A file stream of the parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``.
+
+    Columns are typed by ``schema`` and floating NaN becomes null, as in the batch readers.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return typed_columns(reader.parquet(folder), schema)
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:

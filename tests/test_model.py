@@ -80,3 +80,12 @@ def test_predictions_csv_round_trip(spark, medium, scratch):
 def test_scoring_plan_has_no_python(spark, medium, fitted):
     plan = mdl.score_loans(fitted, loan_jobs.requests(spark, medium))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_nan_inputs_score_like_missing(spark, medium, fitted):
+    requests = loan_jobs.requests(spark, medium).limit(20)
+    with_nan = requests.withColumn("amount", F.lit(float("nan"))).withColumn("checking_balance", F.lit(float("nan")))
+    with_null = requests.withColumn("amount", F.lit(None).cast("double")).withColumn("checking_balance", F.lit(None).cast("double"))
+    a = {r["request_id"]: r["Probability_Default"] for r in mdl.score_loans(fitted, with_nan).collect()}
+    b = {r["request_id"]: r["Probability_Default"] for r in mdl.score_loans(fitted, with_null).collect()}
+    assert a == b

@@ -266,12 +266,14 @@ def quarantine(pulls: DataFrame) -> DataFrame:
 def pull_summary(pulls: DataFrame) -> DataFrame:
     """Per application: distinct pulls, usable reports, rejections by reason, pull times.
 
-    One aggregate over the classified pulls; repeated deliveries count once.  It
-    shows how complete the bureau feed is for each application.
+    Repeated deliveries count once.  It shows how complete the bureau feed is for
+    each application.
     """
-    classified = (
-        parse_payload(distinct_pulls(pulls.select("pull_id", "application_id", "pulled_at", "payload")))
-        .select(
+    # Classify every stored row first (row-local), then de-duplicate the compact
+    # rows: the shuffle moves a few bytes per pull instead of its payload.
+    classified = distinct_pulls(
+        parse_payload(pulls).select(
+            "pull_id",
             "application_id",
             "pulled_at",
             "is_report",

@@ -74,10 +74,12 @@ def spread(df: DataFrame) -> DataFrame:
     spread round-robin; a large table already has more splits than cores and is
     left as it is, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_bureau_pulls(spark: SparkSession, path: str) -> DataFrame:

@@ -142,7 +142,16 @@ def fit_loan_features(labelled: DataFrame, label: str = LABEL) -> tuple[Pipeline
 def fit_default_model(train: DataFrame, settings: dict | None = None, label: str = LABEL) -> PipelineModel:
     """Fit the whole scoring pipeline on the rows of ``train`` with a non-null label."""
     settings = {**GBT_SETTINGS, **(settings or {})}
-    labelled = train.filter(F.col(label).isNotNull())
+    # Every fitted stage makes a pass over the training rows; keep them cached
+    # for the whole fit instead of reading the table once per pass.
+    labelled = train.filter(F.col(label).isNotNull()).persist()
+    try:
+        return _fit_on(labelled, settings, label)
+    finally:
+        labelled.unpersist()
+
+
+def _fit_on(labelled: DataFrame, settings: dict, label: str) -> PipelineModel:
     features, text, numeric = fit_loan_features(labelled, label)
     indexer = features.stages[-1]
     indexed = features.transform(labelled)

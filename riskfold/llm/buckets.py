@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "bucket int, ids binary, row binary, place binary, mark binary, key binary"
 BLOCK_TYPE = pa.schema([("bucket", pa.int32())] + [(x, pa.binary()) for x in ("ids", "row", "place", "mark", "key")])
+#: Stands for a missing document id, so that joins on it need no filter and can share one shuffle of the texts.
+NO_ID = -(2**63)
 #: What a bucket found for a document: places and a small number for each.
 FOUND = "doc_id bigint, places binary, marks binary"
 FOUND_TYPE = pa.schema([("doc_id", pa.int64()), ("places", pa.binary()), ("marks", pa.binary())])
@@ -23,25 +26,31 @@ FOUND_TYPE = pa.schema([("doc_id", pa.int64()), ("places", pa.binary()), ("marks
 WIDE = np.dtype([("near", np.uint64), ("far", np.uint64)])
 
 
+def identified(doc_id: Column) -> Column:
+    """The document id as a number that is never null."""
+    return F.coalesce(doc_id.cast("bigint"), F.lit(NO_ID))
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Numbers as planes of bytes, lowest first: planes that are all zero compress to nothing."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Numbers as compressed planes of bytes, lowest first: the high planes of small numbers take next to nothing."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
     """The numbers that ``pack`` wrote."""
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def steps(values: np.ndarray) -> bytes:
-    """Packed differences of 32-bit places."""
-    return pack(np.diff(values.astype(np.uint32), prepend=np.uint32(0)))
+    """Packed differences of whole numbers."""
+    return pack(np.diff(values.astype(np.int64), prepend=0))
 
 
 def from_steps(data: bytes) -> np.ndarray:
-    """The places that ``steps`` wrote."""
-    return np.cumsum(unpack(data, np.uint32), dtype=np.uint32).astype(np.int64)
+    """The numbers that ``steps`` wrote."""
+    return np.cumsum(unpack(data, np.int64))
 
 
 def bucket_count(documents: DataFrame, text: str, per_bucket: int) -> int:
@@ -60,10 +69,25 @@ def blocks(
     for b in np.flatnonzero(np.diff(edges)):
         at = order[edges[b] : edges[b + 1]]
         docs, rows = np.unique(row[at], return_inverse=True)
-        out.append((int(b), ids[docs].tobytes(), steps(rows), steps(place[at]), pack(mark[at]), pack(key[at])))
+        out.append((int(b), steps(ids[docs]), steps(rows), pack(_since_last(rows, place[at])), pack(mark[at]), pack(key[at])))
     return out
 
 
+def _since_last(row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Distance of each place from the one before it in the same document, or from its start."""
+    out = np.diff(place, prepend=0)
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    out[first] = place[first]
+    return out.astype(np.int32)
+
+
+def _places(row: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """The places that ``_since_last`` took."""
+    total = np.cumsum(distance, dtype=np.int64)
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    return total - np.repeat(total[first] - distance[first], np.diff(first, append=len(row)))
+
+
 def answers(n: int, ids: np.ndarray, row: np.ndarray, place: np.ndarray, mark: np.ndarray) -> list[tuple]:
     """Blocks of what a task could settle itself: no key, dealt by document."""
     return [(*x[:5], b"") for x in blocks(n, ids, row, place, mark, np.zeros(len(row), np.uint8), ids[row] % n)]
@@ -83,7 +107,8 @@ def gathered(table: pa.Table, key: np.dtype, mark: np.dtype, answer: np.dtype |
     none = np.zeros(0, np.int64)
     open_, settled = [(none, none, np.zeros(0, mark), np.zeros(0, key))], [(none, none, np.zeros(0, answer or mark))]
     for x in table.to_pylist():
-        entry = np.frombuffer(x["ids"], np.int64)[from_steps(x["row"])], from_steps(x["place"])
+        rows = from_steps(x["row"])
+        entry = from_steps(x["ids"])[rows], _places(rows, unpack(x["place"], np.int32))
         if x["key"]:
             open_.append((*entry, unpack(x["mark"], mark), unpack(x["key"], key)))
         else:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from riskfold.llm import buckets, rolling
 
-#: Bytes of text behind one bucket: about a million probes.
-PER_BUCKET = 8_000_000
+#: Bytes of text behind one bucket: some two million probes.
+PER_BUCKET = 16_000_000
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -36,8 +36,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     are ignored.
     """
     half = window // 2
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    named = texts.where("doc_id is not null and length(text) >= " + str(2 * window - 1))
+    texts = documents.select(buckets.identified(F.col("doc_id")).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    named = texts.where((F.col("doc_id") != buckets.NO_ID) & (F.length("text") >= 2 * window - 1))
     n = buckets.bucket_count(named, "text", PER_BUCKET)
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         return buckets.found((docs[at], places[at], marks[at]), settled)
 
     found = buckets.by_document(named.mapInArrow(probes, buckets.BLOCK).groupBy("bucket").applyInArrow(hits, buckets.FOUND))
-    candidates = named.join(found, "doc_id").mapInArrow(windows, buckets.BLOCK)
+    candidates = texts.join(found, "doc_id").mapInArrow(windows, buckets.BLOCK)
     repeated = buckets.by_document(candidates.groupBy("bucket").applyInArrow(repeats, buckets.FOUND))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    return texts.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    return texts.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string").withColumn(
+        "doc_id", F.nullif("doc_id", F.lit(buckets.NO_ID))
+    )
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -50,9 +50,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFram
     document and are judged as one.  Other columns are ignored.
     """
     texts = documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text")
+        buckets.identified(F.col("doc_id")).alias("doc_id"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text")
     )
-    named = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+    named = texts.where((F.col("doc_id") != buckets.NO_ID) & (F.octet_length("text") >= length))
     n = buckets.bucket_count(named, "text", PER_BUCKET)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +138,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFram
     chosen = buckets.by_document(named.mapInArrow(choose, buckets.BLOCK).groupBy("bucket").applyInArrow(recurring, buckets.FOUND))
     ranges = max(1, n * PER_BUCKET // PER_RANGE)
     in_order = (
-        named.join(chosen, "doc_id").mapInArrow(suffixes, SUFFIX)
+        texts.join(chosen, "doc_id").mapInArrow(suffixes, SUFFIX)
         .repartitionByRange(ranges, "suffix", "doc_id", "place").sortWithinPartitions("suffix", "doc_id", "place")
     )
     repeated = buckets.by_document(in_order.mapInArrow(compare, buckets.BLOCK).groupBy("bucket").applyInArrow(across, buckets.FOUND))
@@ -161,7 +161,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFram
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return texts.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return texts.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumn(
+        "doc_id", F.nullif("doc_id", F.lit(buckets.NO_ID))
+    )
 
 
 def _later(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,11 +19,11 @@ BLOCK = "bucket int, ids binary, row binary, place binary, mark binary, key bina
 BLOCK_TYPE = pa.schema([("bucket", pa.int32())] + [(x, pa.binary()) for x in ("ids", "row", "place", "mark", "key")])
 #: Stands for a missing document id, so that joins on it need no filter and can share one shuffle of the texts.
 NO_ID = -(2**63)
-#: What a bucket found for a document: places and a small number for each.
+#: All that was found for a document: places and a small number for each.
 FOUND = "doc_id bigint, places binary, marks binary"
 FOUND_TYPE = pa.schema([("doc_id", pa.int64()), ("places", pa.binary()), ("marks", pa.binary())])
-#: A 128-bit key.
-WIDE = np.dtype([("near", np.uint64), ("far", np.uint64)])
+#: A 96-bit key.
+WIDE = np.dtype([("near", np.uint64), ("far", np.uint32)])
 
 
 def identified(doc_id: Column) -> Column:
@@ -116,26 +116,26 @@ def gathered(table: pa.Table, key: np.dtype, mark: np.dtype, answer: np.dtype |
     return tuple(tuple(np.concatenate(x) for x in zip(*part, strict=True)) for part in (open_, settled))
 
 
-def found(*parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
-    """One row for each document with its places and marks, in order of place."""
+def found(n: int, *parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
+    """What a bucket found, as documents, places and marks: blocks that are dealt by document."""
     docs, places, marks = (np.concatenate(x) for x in zip(*parts, strict=True))
-    if not len(docs):
-        return FOUND_TYPE.empty_table()
     order = np.lexsort((places, docs))
-    docs, places, marks = docs[order], places[order], marks[order]
-    cuts = np.flatnonzero(np.diff(docs)) + 1
-    columns = docs[np.concatenate(([0], cuts))], [steps(x) for x in np.split(places, cuts)], [pack(x) for x in np.split(marks, cuts)]
-    return pa.table([pa.array(x, f.type) for x, f in zip(columns, FOUND_TYPE, strict=True)], schema=FOUND_TYPE)
+    ids, row = np.unique(docs[order], return_inverse=True)
+    return pa.Table.from_batches([batch(answers(n, ids, row, places[order], marks[order]))])
 
 
-def by_document(results: DataFrame) -> DataFrame:
-    """All that the buckets found for a document, as one row."""
-    return results.groupBy("doc_id").agg(F.collect_list(F.struct("places", "marks")).alias("found"))
+def by_document(results: DataFrame, mark: np.dtype) -> DataFrame:
+    """Join the blocks of ``found`` to one row for each document."""
 
+    def merge(table: pa.Table) -> pa.Table:
+        docs, places, marks = gathered(table, np.uint8, mark)[1]
+        order = np.lexsort((places, docs))
+        docs, places, marks = docs[order], places[order], marks[order]
+        ids, cuts = np.unique(docs, return_index=True)
+        columns = ids, [steps(x) for x in np.split(places, cuts[1:])], [pack(x) for x in np.split(marks, cuts[1:])]
+        return pa.table([pa.array(x[: len(ids)], f.type) for x, f in zip(columns, FOUND_TYPE, strict=True)], schema=FOUND_TYPE)
 
-def spread(parts: list[dict], mark: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Places and marks out of the column that ``by_document`` makes."""
-    return np.concatenate([from_steps(x["places"]) for x in parts]), np.concatenate([unpack(x["marks"], mark) for x in parts])
+    return results.groupBy("bucket").applyInArrow(merge, FOUND)
 
 
 def key_groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     half a window; any repeated window covers a whole block wherever the blocks of the
     earlier document begin.  Every rolling half window of every text probes that
     index.  Around each hit the repeat is extended: full windows are compared by a
-    128-bit hash, the smallest id that holds each is kept, and overlapping repeated
+    96-bit hash, the smallest id that holds each is kept, and overlapping repeated
     windows join into maximal passages.  Windows are judged on the texts as given.
 
     Blocks and probes are shuffled packed; a task first settles what repeats among
@@ -65,7 +65,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         order, group, begins = buckets.key_groups(keys)
         hit = _several(docs[order], begins) & (np.maximum.reduceat(marks[order], begins) > 0 if len(keys) else False)
         at = order[hit[group]]
-        return buckets.found((docs[at], places[at], marks[at]), settled)
+        return buckets.found(n, (docs[at], places[at], marks[at]), settled)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rolling.slices(batches, "text"):
@@ -73,8 +73,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
             row, place, words = _words(batch)
             near = np.zeros(len(words), bool)
             begin = np.searchsorted(row, np.arange(len(ids) + 1))
-            for i, parts in enumerate(batch.column("found").to_pylist()):
-                at, _ = buckets.spread(parts, np.uint8)
+            for i, places in enumerate(batch.column("places").to_pylist()):
+                at = buckets.from_steps(places)
                 before = np.minimum(at, window - half)
                 near[begin[i] : begin[i + 1]] = rolling.covered(at - before, before + 1, begin[i + 1] - begin[i])
             inside = _within(row, window)
@@ -94,20 +94,20 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         (docs, places, marks, keys), settled = buckets.gathered(table, buckets.WIDE, np.uint8)
         order, group, begins = buckets.key_groups(keys)
         at = order[docs[order] > np.minimum.reduceat(docs[order], begins)[group]] if len(keys) else order
-        return buckets.found((docs[at], places[at], marks[at]), settled)
+        return buckets.found(n, (docs[at], places[at], marks[at]), settled)
 
-    found = buckets.by_document(named.mapInArrow(probes, buckets.BLOCK).groupBy("bucket").applyInArrow(hits, buckets.FOUND))
+    found = buckets.by_document(named.mapInArrow(probes, buckets.BLOCK).groupBy("bucket").applyInArrow(hits, buckets.BLOCK), np.uint8)
     candidates = texts.join(found, "doc_id").mapInArrow(windows, buckets.BLOCK)
-    repeated = buckets.by_document(candidates.groupBy("bucket").applyInArrow(repeats, buckets.FOUND))
+    repeated = buckets.by_document(candidates.groupBy("bucket").applyInArrow(repeats, buckets.BLOCK), np.uint8)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rolling.slices(batches, "text", 4 * rolling.CHUNK):
             out = []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
+            for text, found in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
                 words = (text or "").encode().split()
                 kept = words
                 if found:
-                    gone = rolling.covered(buckets.spread(found, np.uint8)[0], window, len(words))
+                    gone = rolling.covered(buckets.from_steps(found), window, len(words))
                     kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             columns = list(zip(*out, strict=True)) if out else [(), (), ()]

@@ -88,13 +88,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFram
         (docs, places, marks, keys), settled = buckets.gathered(table, np.uint32, np.uint32)
         order, group, edges = buckets.key_groups(keys)
         at = order[(np.diff(edges, append=len(keys)) > 1)[group]]
-        return buckets.found((docs[at], places[at], marks[at]), settled)
+        return buckets.found(n, (docs[at], places[at], marks[at]), settled)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rolling.slices(batches, "text"):
             out = []
-            for doc, text, parts in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "text", "found")), strict=True):
-                places, marks = buckets.spread(parts, np.uint32)
+            for doc, text, places, marks in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "text", "places", "marks")), strict=True):
+                places, marks = buckets.from_steps(places), buckets.unpack(marks, np.uint32).astype(np.int64)
                 middle, ends = places + (marks >> 16), places + (marks & 0xFFFF) - 1 + length
                 out += [(text[m:e], text[p:m], doc, p) for p, m, e in zip(places.tolist(), middle.tolist(), ends.tolist(), strict=True)]
             columns = list(zip(*out, strict=True)) or [()] * 4
@@ -133,25 +133,25 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFram
         (docs, places, marks, keys), settled = buckets.gathered(table, buckets.WIDE, np.uint32)
         order = np.lexsort((places, docs))
         at = order[_later(keys[order], docs[order], places[order])[0]]
-        return buckets.found((docs[at], places[at], marks[at]), settled)
+        return buckets.found(n, (docs[at], places[at], marks[at]), settled)
 
-    chosen = buckets.by_document(named.mapInArrow(choose, buckets.BLOCK).groupBy("bucket").applyInArrow(recurring, buckets.FOUND))
+    chosen = buckets.by_document(named.mapInArrow(choose, buckets.BLOCK).groupBy("bucket").applyInArrow(recurring, buckets.BLOCK), np.uint32)
     ranges = max(1, n * PER_BUCKET // PER_RANGE)
     in_order = (
         texts.join(chosen, "doc_id").mapInArrow(suffixes, SUFFIX)
         .repartitionByRange(ranges, "suffix", "doc_id", "place").sortWithinPartitions("suffix", "doc_id", "place")
     )
-    repeated = buckets.by_document(in_order.mapInArrow(compare, buckets.BLOCK).groupBy("bucket").applyInArrow(across, buckets.FOUND))
+    repeated = buckets.by_document(in_order.mapInArrow(compare, buckets.BLOCK).groupBy("bucket").applyInArrow(across, buckets.BLOCK), np.uint32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rolling.slices(batches, "text"):
             out = []
-            for text, parts in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
+            for text, places, marks in zip(*(batch.column(x).to_pylist() for x in ("text", "places", "marks")), strict=True):
                 text, removed, spans = text or b"", 0, 0
                 size = len(text)
-                if parts:
-                    places, marks = buckets.spread(parts, np.uint32)
-                    gone = rolling.covered(places, marks.astype(np.int64) + length - 1, size)
+                if places:
+                    reach = buckets.unpack(marks, np.uint32).astype(np.int64) + length - 1
+                    gone = rolling.covered(buckets.from_steps(places), reach, size)
                     text = np.frombuffer(text, np.uint8)[~gone].tobytes()
                     removed, spans = int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((size, removed, spans, text))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from riskfold.session import work_root
 
 #: Number of words: runs of anything but ASCII white space.
-WORDS = F.lit(r"[^\x20\x09-\x0D]+")
+WORDS = r"[^\x20\x09-\x0D]+"
+#: Up to this many sources are broadcast to the documents; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
     """Words of a text; null has none."""
-    return F.coalesce(F.regexp_count(text.cast("string"), WORDS), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORDS)), F.lit(0)).cast("bigint")
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, epochs: float = 2.0, seed: int = 0) -> DataFrame:
@@ -70,7 +72,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, ep
     )
     sources = sources.join(cuts, F.col("source").eqNullSafe(F.col("name")), "left").select(
         F.col("source").alias("mix_source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "whole", "last"
-    )
+    ).checkpoint()
+    if sources.count() <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
     again = F.coalesce((order <= F.col("last")).cast("int"), F.lit(0))
     return (
         documents.join(sources, F.col("source").eqNullSafe(F.col("mix_source")), "left")

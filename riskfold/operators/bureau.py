@@ -124,14 +124,20 @@ def _first_char(payload: Column) -> Column:
     return F.substring(F.ltrim(payload, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value: nothing follows it, and it still parses inside a list and an object."""
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    held = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.try_parse_json(listed).isNotNull() & F.try_parse_json(held).isNotNull() & (F.json_array_length(listed) == 1)
+
+
 def parse_payload(pulls: DataFrame) -> DataFrame:
     """Add ``report`` (the ``consumerfullcredit`` struct, or null) and ``is_report``.
 
     A payload is a report when it is valid JSON whose value is an object holding
     an object at ``data.consumerfullcredit``, or an array of exactly one such
-    object.  A clean parse proves validity; only payloads with a parse error or a
-    type mismatch are checked again, with ``json_object_keys``, so valid JSON with
-    an unexpected leaf type still counts while truncated text does not.
+    object.  Valid JSON with an unexpected leaf type still counts; truncated text, and a
+    report that other text follows, do not.
     """
     p = F.col("payload")
     as_object = F.from_json(p, schemas.REPORT_DOCUMENT_WITH_CORRUPT, {"columnNameOfCorruptRecord": schemas.CORRUPT})
@@ -144,11 +150,11 @@ def parse_payload(pulls: DataFrame) -> DataFrame:
     )
     head = F.col("_head")
     obj = F.col("_object")
-    object_valid = obj[schemas.CORRUPT].isNull() | F.json_object_keys(p).isNotNull()
+    valid = is_json(p)
     single = F.json_array_length(p) == 1
     report = (
-        F.when(head == "{", F.when(object_valid, obj["data"]["consumerfullcredit"]))
-        .when(head == "[", F.when(single, F.get(as_array, 0)["data"]["consumerfullcredit"]))
+        F.when(head == "{", F.when(valid, obj["data"]["consumerfullcredit"]))
+        .when(head == "[", F.when(valid & single, F.get(as_array, 0)["data"]["consumerfullcredit"]))
     )
     return staged.withColumn("report", report).withColumn("is_report", F.col("report").isNotNull()).drop(
         "_head", "_object"
@@ -158,13 +164,7 @@ def parse_payload(pulls: DataFrame) -> DataFrame:
 def rejection_reason() -> Column:
     """Why a non-report payload is set aside: ``null``, ``invalid_json`` or ``no_report``."""
     p = F.col("payload")
-    head = _first_char(p)
-    valid_json = (
-        F.when(head == "{", F.json_object_keys(p).isNotNull())
-        .when(head == "[", F.json_array_length(p).isNotNull())
-        .otherwise(F.get_json_object(p, "$").isNotNull() | (F.trim(p) == "null"))
-    )
-    return F.when(p.isNull(), "null").when(valid_json, "no_report").otherwise("invalid_json")
+    return F.when(p.isNull(), "null").when(is_json(p), "no_report").otherwise("invalid_json")
 
 
 def _history_list_text(raw: Column) -> Column:
@@ -377,13 +377,13 @@ def credit_health() -> dict[str, Column]:
 
     def total(kind: str) -> Column:
         parts = [integer_text(ar[f"noof{a}accounts{kind}"]) for a in ["other", "retail", "creditcard", "personalloan"]]
-        return parts[0] + parts[1] + parts[2] + parts[3]
+        return F.try_add(F.try_add(parts[0], parts[1]), F.try_add(parts[2], parts[3]))
 
     good, bad = total("good"), total("bad")
     return {
         "Total_Good_Accounts": good,
         "Total_Bad_Accounts": bad,
-        "Credit_Health_Ratio": F.try_divide(good.cast("double"), (good + bad).cast("double")),
+        "Credit_Health_Ratio": F.try_divide(good.cast("double"), F.try_add(good, bad).cast("double")),
     }
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.schemas import LABEL
+from riskfold.session import work_root
 
 # A tiny positive amount that keeps divisions defined.
 EPSILON = 1e-6
@@ -118,14 +119,17 @@ def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     The rank is computed without gathering a column's levels in one task: the
     distinct levels are range-partitioned by (column, level), numbered within
     each partition, and shifted by the number of levels of the same column in
-    earlier partitions (a table of one row per partition and column).
+    earlier partitions (a table of one row per partition and column).  The
+    partitioned levels are stored once, because partition bounds are sampled and
+    would differ if they were computed again.
     """
     from pyspark.sql import Window
 
+    work_root(df.sparkSession)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level")) for c in columns])
     distinct = df.select(F.inline(rows)).filter(F.col("level").isNotNull()).distinct()
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(parts, "column_name", "level").withColumn("_part", F.spark_partition_id())
+    ranged = distinct.repartitionByRange(parts, "column_name", "level").withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", "column_name").orderBy("level"))
     )

@@ -23,7 +23,10 @@ Persistence
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
+import sys
+from collections.abc import Callable
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -36,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskfold.operators import imputation, loans
 from riskfold.operators.imputation import KEY_COLUMNS, SmartImputer
 from riskfold.operators.loans import JobForeignInteractions, LoanFeatures, OrdinalDurations
 from riskfold.schemas import LABEL
@@ -264,13 +268,19 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_or_load(spark: SparkSession, path: str, fit) -> PipelineModel:
-    """Load the model stored at ``path``; fit and store it when absent or unreadable."""
-    if path_exists(spark, f"{path}/metadata"):
-        try:
-            return load_model(path)
-        except Exception:  # a partial write is refitted below
-            pass
+def feature_version() -> str:
+    """Changes with the code that builds features, fills and the model, so that no stored model outlives it."""
+    code = "".join(inspect.getsource(m) for m in (imputation, loans, sys.modules[__name__]))
+    return hashlib.sha1(code.encode()).hexdigest()[:16]
+
+
+def fit_and_store(path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """Fit a model and store it at ``path`` in place of any earlier one."""
     model = fit()
     save_model(model, path)
-    return load_model(path)
+    return model
+
+
+def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model stored at ``path``; where none was stored yet it is fitted first.  A broken store is an error."""
+    return load_model(path) if path_exists(spark, f"{path}/metadata") else fit_and_store(path, fit)

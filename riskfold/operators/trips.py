@@ -164,3 +164,21 @@ def trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFram
             "n",
         )
     )
+
+
+def station_daily_balance(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and their difference for every station and day with at least one of them.
+
+    Counts valid trips, each ``trip_id`` once.  A trip without an end time departs but never arrives.
+    """
+    kept = valid_trips(trips).select(
+        "trip_id", "start_station_id", "start_time", "end_time", end_station_number(F.col("end_station_id")).alias("end_station")
+    ).dropDuplicates(["trip_id"])
+    moves = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("day"), F.lit(1).alias("out")),
+        F.struct(F.col("end_station").alias("station_id"), F.to_date("end_time").alias("day"), F.lit(0).alias("out")),
+    )
+    counted = kept.select(F.inline(moves)).filter(F.col("day").isNotNull()).groupBy("station_id", "day").agg(
+        F.count_if(F.col("out") == 1).alias("departures"), F.count_if(F.col("out") == 0).alias("arrivals")
+    )
+    return counted.withColumn("net_change", F.col("arrivals") - F.col("departures"))

@@ -10,7 +10,8 @@ from riskfold.operators import imputation as imp
 from riskfold.operators import loans as ops
 from riskfold.operators.model import fit_loan_features
 from riskfold.schemas import LABEL, LOAN_TEXT_COLUMNS
-from riskfold.sources import read_loan_history, read_loan_requests, table_path
+from riskfold.session import output_path
+from riskfold.sources import read_loan_history, read_loan_requests, table_path, write_table
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,11 +28,17 @@ def read_loan_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_features_label(spark: SparkSession, folder: str) -> DataFrame:
-    """The label side of the split: ``loan_id`` and ``default`` per stored row."""
-    _, labels = ops.split_features_label(history(spark, folder))
+    """Write the feature rows, keyed by ``loan_id``, as a table and return the label side of the split."""
+    features, labels = ops.split_features_label(history(spark, folder))
+    write_table(features, feature_rows_path(spark, folder))
     return labels
 
 
+def feature_rows_path(spark: SparkSession, folder: str) -> str:
+    """Where :func:`split_features_label` writes the feature rows."""
+    return output_path(spark, "tables", "loan_feature_rows", folder)
+
+
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The feature side of the split: every column but the label, keyed by ``loan_id``."""
     features, _ = ops.split_features_label(history(spark, folder))
@@ -217,9 +224,13 @@ def category_crosses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_loan_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and apply the whole loan feature chain, with category codes, on the labelled history."""
-    df = history(spark, folder).filter(F.col(LABEL).isNotNull())
-    features, _, _ = fit_loan_features(df)
+    """Fit the whole loan feature chain, with category codes, on the labelled loans and apply it to every stored one."""
+    df = history(spark, folder)
+    labelled = df.filter(F.col(LABEL).isNotNull()).cache()
+    try:
+        features, _, _ = fit_loan_features(labelled)
+    finally:
+        labelled.unpersist()
     return features.transform(df)
 
 

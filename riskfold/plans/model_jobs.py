@@ -1,27 +1,29 @@
 """Training, evaluation, scoring and persistence jobs for the loan default model.
 
 Fitted models live in a model store below the shared work folder, keyed by a
-fingerprint of the training table and the settings.  A model trained by one job
-is loaded by the next one instead of being fitted again; changing the data or the
-settings changes the key.
+fingerprint of the training table, the settings and the code of the feature chain.
+Training jobs always fit and replace the stored model; scoring and evaluation load
+it, and train only where nothing was stored yet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import model as mdl
 from riskfold.plans.loan_jobs import history, requests
-from riskfold.schemas import LABEL, LOAN_REQUESTS
+from riskfold.schemas import LABEL, LOAN_HISTORY, LOAN_REQUESTS
 from riskfold.session import job_path, output_path
-from riskfold.sources import read_csv, read_table, table_path, write_csv, write_table
+from riskfold.sources import read_csv, read_loans_csv, read_table, table_path, write_csv, write_table
 
 
 def _store_path(spark: SparkSession, folder: str, kind: str, settings: dict) -> str:
     fingerprint = mdl.data_fingerprint(spark, table_path(folder, "loan_history"))
-    return job_path(spark, "models", f"{kind}-{mdl.store_key(fingerprint, sorted(settings.items()))}")
+    return job_path(spark, "models", f"{kind}-{mdl.store_key(fingerprint, sorted(settings.items()), mdl.feature_version())}")
 
 
 def full_model_path(spark: SparkSession, folder: str, settings: dict | None = None) -> str:
@@ -29,19 +31,23 @@ def full_model_path(spark: SparkSession, folder: str, settings: dict | None = No
     return _store_path(spark, folder, "all-rows", {**mdl.GBT_SETTINGS, **(settings or {})})
 
 
-def full_model(spark: SparkSession, folder: str, settings: dict | None = None) -> PipelineModel:
-    """The default model fitted on every labelled history row (stored, then reused)."""
+def full_model(spark: SparkSession, folder: str, settings: dict | None = None, train: bool = False) -> PipelineModel:
+    """The default model fitted on every labelled history row: the stored one, or with ``train`` a new one."""
     settings = {**mdl.GBT_SETTINGS, **(settings or {})}
     path = full_model_path(spark, folder, settings)
-    return mdl.fit_or_load(spark, path, lambda: mdl.fit_default_model(history(spark, folder), settings))
+    return _model(spark, path, lambda: mdl.fit_default_model(history(spark, folder), settings), train)
+
 
+def _model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel], train: bool) -> PipelineModel:
+    return mdl.fit_and_store(path, fit) if train else mdl.load_or_fit(spark, path, fit)
 
-def holdout_model(spark: SparkSession, folder: str, settings: dict | None = None) -> PipelineModel:
+
+def holdout_model(spark: SparkSession, folder: str, settings: dict | None = None, train: bool = False) -> PipelineModel:
     """The default model fitted without the held-out rows (``loan_id % 5 == 0``)."""
     settings = {**mdl.GBT_SETTINGS, **(settings or {})}
     path = _store_path(spark, folder, "holdout", settings)
-    train, _ = mdl.held_out(history(spark, folder))
-    return mdl.fit_or_load(spark, path, lambda: mdl.fit_default_model(train, settings))
+    rows, _ = mdl.held_out(history(spark, folder))
+    return _model(spark, path, lambda: mdl.fit_default_model(rows, settings), train)
 
 
 def _held_out_scores(spark: SparkSession, folder: str, model: PipelineModel) -> DataFrame:
@@ -51,7 +57,7 @@ def _held_out_scores(spark: SparkSession, folder: str, model: PipelineModel) ->
 
 def train_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train without the held-out loans and score them."""
-    return _held_out_scores(spark, folder, holdout_model(spark, folder))
+    return _held_out_scores(spark, folder, holdout_model(spark, folder, train=True))
 
 
 def evaluate_default_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +78,7 @@ def train_loan_model(spark: SparkSession, folder: str) -> DataFrame:
     Returns the in-sample scores of the labelled rows.
     """
     df = history(spark, folder)
-    model = full_model(spark, folder)
+    model = full_model(spark, folder, train=True)
     labelled = df.filter(F.col(LABEL).isNotNull())
     return mdl.probability_of_default(model, labelled).select("loan_id", LABEL, "probability_default")
 
@@ -94,6 +100,27 @@ def write_predictions_csv(spark: SparkSession, folder: str, out_path: str | None
     return read_csv(spark, out, scored.schema)
 
 
+def score_applications_csv(spark: SparkSession, model: PipelineModel, path: str, out_path: str) -> DataFrame:
+    """Score a CSV file of applications, which needs no key and no label, and write a CSV file of predictions.
+
+    Returns the written file as read back: the columns of the input, then prediction and probability.
+    """
+    scored = mdl.score_loans(model, read_loans_csv(spark, path, LOAN_REQUESTS))
+    write_csv(scored, out_path)
+    return read_csv(spark, out_path, scored.schema)
+
+
+def train_from_csv(spark: SparkSession, path: str, model_path: str, settings: dict | None = None) -> DataFrame:
+    """Train the default model on a CSV export of labelled loans and store it.
+
+    The index column of the export is dropped; a file without the label is an error and stores nothing.
+    Returns the in-sample scores of the labelled records.
+    """
+    loans = read_loans_csv(spark, path, LOAN_HISTORY, required=(LABEL,)).filter(F.col(LABEL).isNotNull())
+    model = mdl.fit_and_store(model_path, lambda: mdl.fit_default_model(loans, {**mdl.GBT_SETTINGS, **(settings or {})}))
+    return mdl.probability_of_default(model, loans).select(*loans.columns, "probability_default")
+
+
 def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit the model, save it, load it in a fresh session; score requests with both.
 

@@ -53,3 +53,8 @@ def dedupe_trips(spark: SparkSession, folder: str, out_path: str | None = None)
     out = out_path or output_path(spark, "tables", "trips_deduplicated", folder)
     write_table(ops.dedupe_trips(_trips(spark, folder)), out)
     return read_table(spark, out)
+
+
+def station_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes leaving and reaching each station per day, to plan where bikes must be moved."""
+    return ops.station_daily_balance(_trips(spark, folder))

@@ -9,7 +9,6 @@ from riskfold.sources.tables import (
     read_loans_csv,
     read_trips,
     require_columns,
-    spread,
     table_path,
     typed_columns,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "read_table",
     "read_trips",
     "require_columns",
-    "spread",
     "table_path",
     "typed_columns",
     "write_csv",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold import schemas
+from riskfold.sources.files import CSV_OPTIONS, read_csv
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
 def _nan_to_null(c: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
-    return F.col(c)
+    return F.col(f"`{c}`")
 
 
 def typed_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -66,25 +67,9 @@ def read_loan_requests(spark: SparkSession, path: str) -> DataFrame:
     return _typed_parquet(spark, path, schemas.LOAN_REQUESTS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields too few splits.
-
-    A parquet file is split by row group, so a small table stored as one row group
-    is read by one task.  For CPU-heavy work such as JSON parsing the rows are then
-    spread round-robin; a large table already has more splits than cores and is
-    left as it is, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_bureau_pulls(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bureau pulls: ids, pull time and the JSON payload as text, spread for parsing."""
-    return spread(spark.read.schema(schemas.BUREAU_PULLS).parquet(path))
+    """Raw bureau pulls: ids, pull time and the JSON payload as text."""
+    return spark.read.schema(schemas.BUREAU_PULLS).parquet(path)
 
 
 def read_bureau_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -108,20 +93,17 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BIKE_TRIPS).parquet(path)
 
 
-def read_loans_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.LOAN_HISTORY) -> DataFrame:
-    """A header CSV loan export with an explicit schema.
+def read_loans_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.LOAN_HISTORY, required: tuple[str, ...] = ()) -> DataFrame:
+    """A header CSV loan export, its columns found by name and typed by ``schema``.
 
-    An empty field is null; lower-case ``none`` is a real value.  An index column
-    named ``Unnamed: 0`` is tolerated by reading the header first.
+    A bare empty field is null and a quoted one is empty text; lower-case ``none`` is a
+    real value; line breaks inside quotes stay in their field.  An index column named
+    ``Unnamed: 0`` is dropped.  A file without a ``required`` column is an error.
     """
-    header = spark.read.option("header", True).csv(path).columns
+    header = spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(path).columns
+    missing = [c for c in required if c not in header]
+    if missing:
+        raise ValueError(f"file at {path} lacks required column(s): {', '.join(missing)}")
     fields = {f.name: f for f in schema.fields}
-    read_schema = T.StructType([fields.get(c, T.StructField(c, T.StringType())) for c in header])
-    df = (
-        spark.read.schema(read_schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    return df.select([F.col(f"`{c}`") for c in header])
+    types = T.StructType([fields.get(c, T.StructField(c, T.StringType())) for c in header])
+    return typed_columns(read_csv(spark, path, types), types).drop("Unnamed: 0")

@@ -11,9 +11,9 @@ and neither loses nor repeats input.
   counts in its start month however late it arrives.  Their state is one row per
   month or weekday, so it stays small.  Each micro-batch overwrites a small result
   table with the complete current aggregate, which is idempotent on replay.
-* Bureau pulls are de-duplicated on ``pull_id`` within a watermark on
-  ``pulled_at`` (copies of a pull are identical, so they share ``pulled_at``),
-  which bounds the de-duplication state.  Each micro-batch is parsed once and
+* Bureau pulls are de-duplicated on ``pull_id`` without a watermark, so a pull is
+  taken however late it arrives.  The state holds one id for each pull ever seen; for
+  a large feed keep it on disk with Spark's RocksDB state store.  Each micro-batch is parsed once and
   written to the feature table and the quarantine table under its batch id, so a
   replayed batch overwrites its own output instead of adding to it.
 """
@@ -31,26 +31,29 @@ from riskfold import schemas
 from riskfold.operators import bureau as bureau_ops
 from riskfold.operators import model as mdl
 from riskfold.operators import trips as trip_ops
+from riskfold.operators.model import data_fingerprint
 from riskfold.session import output_path
-from riskfold.sources import typed_columns
-
-DEDUPLICATION_DELAY = "30 days"
+from riskfold.sources import table_path, typed_columns
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of the parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``.
+    """A file stream of ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``, each a file or a folder of part files.
 
     Columns are typed by ``schema`` and floating NaN becomes null, as in the batch readers.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return typed_columns(reader.parquet(folder), schema)
+    return typed_columns(reader.parquet(f"{folder}/{name}{{,-*}}.parquet"), schema)
+
 
+def stream_root(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """Sink and checkpoint folder of a job that drains a stored table.
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """Sink and checkpoint folder of a streaming job fed from ``source``."""
-    return output_path(spark, "streams", job, source)
+    A table that was replaced under the same path gets a new folder.  A feed that grows
+    must keep its checkpoint; start its job with a root of your own.
+    """
+    return output_path(spark, "streams", job, data_fingerprint(spark, table_path(folder, table)))
 
 
 def run_available(query) -> None:
@@ -143,14 +146,10 @@ def start_bureau_features(
     as_of: datetime = bureau_ops.AS_OF,
     once: bool = True,
     files_per_batch: int | None = None,
-    delay: str = DEDUPLICATION_DELAY,
 ):
     """Featurise bureau pulls as they arrive; repeated deliveries are dropped."""
     pulls = table_stream(spark, folder, "bureau_reports", schemas.BUREAU_PULLS, files_per_batch)
-    # Watermarks need a zoned timestamp; copies of a pull share pulled_at, so any zone works.
-    timed = pulls.withColumn("_event_time", F.col("pulled_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["pull_id"]).drop("_event_time")
-    writer = unique.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
+    writer = pulls.dropDuplicates(["pull_id"]).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
         _bureau_batch_writer(root, as_of)
     )
     return _trigger(writer, once).start()

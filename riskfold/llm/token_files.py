@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from riskfold.llm import rolling
 
 #: Bytes of text that go into one shard; a task holds one shard in memory.
-PER_SHARD = 24_000_000
+PER_SHARD = 12_000_000
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 MAGIC = b"TOKSHRD1"
 #: Key under which a document without an id is stored.
 NO_ID = -(2**63)

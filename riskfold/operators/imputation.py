@@ -28,7 +28,7 @@ import json
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,6 +169,49 @@ def imputation_plan(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+def multiclass_imputation_plan(df: DataFrame, target: str) -> DataFrame:
+    """Decision per column that holds a null, for a target whose distinct values are the classes.
+
+    The chi-square test of missingness against the class has one degree of freedom less than there are classes; two
+    classes get the Yates correction.  With fewer, or with an empty cell, the share of missing rows decides.
+    """
+    cols = [c for c in df.columns if c != target and c not in KEY_COLUMNS]
+    per_class = df.groupBy(F.col(target).alias("class")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("m")) for i, c in enumerate(cols)])
+    classified = F.col("class").isNotNull()
+    column = Window.partitionBy("column_name")
+    cells = per_class.select("class", "n", F.inline(rows)).withColumns(
+        {"missing": F.sum(F.when(classified, F.col("m"))).over(column), "total": F.sum(F.when(classified, F.col("n"))).over(column)}
+    )
+    # In a class, the missing and the present cell are off by the same amount.
+    share = F.try_divide("missing", "total")
+    off = F.col("m") - F.col("n") * share
+    part = F.when(classified, F.try_divide(off * off, F.col("n") * share * (1 - share)))
+    counts = cells.groupBy("column_name").agg(
+        F.sum("m").alias("missing_count"), F.sum("n").alias("n_rows"), F.count("class").alias("classes"), F.sum(part).alias("chi2"),
+        F.coalesce(F.bool_or(classified & ((F.col("m") == 0) | (F.col("m") == F.col("n")))), F.lit(True)).alias("hollow"),
+        *[f(F.when(classified, F.col(x)), "class").alias(f"{x}_{k}") for k, f in enumerate((F.min_by, F.max_by)) for x in ("m", "n")],
+    )
+    corrected = yates_chi2(F.col("m_0"), F.col("m_1"), F.col("n_0") - F.col("m_0"), F.col("n_1") - F.col("m_1"))
+    tested = (F.col("classes") >= 2) & ~F.col("hollow")
+    chi2 = F.when(tested, F.when(F.col("classes") == 2, corrected).otherwise(F.col("chi2")))
+    missing_share = F.col("missing_count") / F.col("n_rows")
+    critical = chi2_critical(df.sparkSession, df.select(F.count_distinct(target)).first()[0] - 1)
+    must = F.coalesce(chi2 > critical, missing_share > MISSING_SHARE_LIMIT)
+    return counts.where("missing_count > 0").select(
+        "column_name", "missing_count", missing_share.alias("missing_share"), chi2.alias("chi2"),
+        F.when(must, MUST).otherwise(NOT_NECESSARY).alias("decision"),
+    )
+
+
+def chi2_critical(spark: SparkSession, freedom: int) -> float:
+    """The 0.95 quantile of the chi-square distribution, from the statistics library that comes with Spark."""
+    distribution = spark._jvm.org.apache.commons.math3.distribution.ChiSquaredDistribution
+    return distribution(float(max(freedom, 1))).inverseCumulativeProbability(0.95)
+
+
 def must_impute_columns(df: DataFrame, label: str = LABEL) -> list[str]:
     """Names of the must-impute columns (a small list collected to the driver)."""
     rows = imputation_plan(df, label).filter(F.col("decision") == MUST).select("column_name").collect()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskfold.operators import drift
 from riskfold.operators import imputation as imp
 from riskfold.operators import loans as ops
 from riskfold.operators.model import fit_loan_features
@@ -72,6 +73,16 @@ def imputation_plan(spark: SparkSession, folder: str) -> DataFrame:
     return imp.imputation_plan(history(spark, folder))
 
 
+def multiclass_imputation_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The imputation decision of every column for a target of several classes, the credit history."""
+    return imp.multiclass_imputation_plan(history(spark, folder), "credit_history")
+
+
+def request_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the loan requests have drifted from the loans in the history, column by column."""
+    return drift.request_drift(history(spark, folder), requests(spark, folder))
+
+
 def _must_impute(df: DataFrame) -> tuple[list[str], list[str]]:
     must = imp.must_impute_columns(df)
     numeric = [c for c in must if isinstance(df.schema[c].dataType, T.NumericType)]

@@ -284,3 +284,20 @@ def fit_and_store(path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
     """The model stored at ``path``; where none was stored yet it is fitted first.  A broken store is an error."""
     return load_model(path) if path_exists(spark, f"{path}/metadata") else fit_and_store(path, fit)
+
+
+def outcomes_by_group(scored: DataFrame, group: str, limit: float = 0.5) -> DataFrame:
+    """Approvals and errors of the model for each value of a column, null included.
+
+    A loan is approved when its ``probability_default`` is at most ``limit``.  The share of approved loans among the repaid
+    or the defaulted ones is null where a group has none of them.
+    """
+    approved, label = F.col("probability_default") <= limit, F.col(LABEL)
+    rate = F.avg(approved.cast("int"))
+    return scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(label == 1).alias("defaults"), F.count_if(approved).alias("approved"),
+        rate.alias("approval_rate"),
+        F.avg(F.when(label == 0, approved.cast("int"))).alias("repaid_approval_rate"),
+        F.avg(F.when(label == 1, approved.cast("int"))).alias("defaulted_approval_rate"),
+        F.avg("probability_default").alias("mean_probability"),
+    )

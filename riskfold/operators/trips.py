@@ -118,26 +118,24 @@ def extreme_trips(trips: DataFrame) -> DataFrame:
         F.min_by(trip, _rank_key(None, descending=True)).alias("longest"),
         F.min_by(trip, _rank_key(None, descending=False)).alias("shortest"),
     )
-    longest_by_short_key = winners.select(_rank_key(F.col("longest"), descending=False)).scalar()
-    shortest_by_long_key = winners.select(_rank_key(F.col("shortest"), descending=True)).scalar()
-    shortest_rank_of_longest = valid.select(
-        F.count_if(_rank_key(None, descending=False) < longest_by_short_key) + 1
-    ).scalar()
-    longest_rank_of_shortest = valid.select(
-        F.count_if(_rank_key(None, descending=True) < shortest_by_long_key) + 1
-    ).scalar()
+    # Second and last scan: every trip next to the one row of winners counts towards both ranks.
+    won = winners.select(F.struct("longest", "shortest")).scalar()
+    ranks = valid.select(
+        won.alias("won"), _rank_key(None, descending=True).alias("by_longest"), _rank_key(None, descending=False).alias("by_shortest")
+    ).agg(
+        F.any_value("won").alias("won"),
+        (F.count_if(F.col("by_longest") < _rank_key(F.col("won.shortest"), descending=True)) + 1).cast("int").alias("of_shortest"),
+        (F.count_if(F.col("by_shortest") < _rank_key(F.col("won.longest"), descending=False)) + 1).cast("int").alias("of_longest"),
+    )
 
     def ranked(winner: str, rt_longest: Column, rt_shortest: Column) -> Column:
-        fields = [F.col(winner)[c].alias(c) for c in TRIP_COLUMNS]
-        return F.struct(*fields, rt_longest.cast("int").alias("rt_longest"), rt_shortest.cast("int").alias("rt_shortest"))
+        fields = [F.col("won")[winner][c].alias(c) for c in TRIP_COLUMNS]
+        return F.struct(*fields, rt_longest.alias("rt_longest"), rt_shortest.alias("rt_shortest"))
 
     rows = F.array_distinct(
-        F.array(
-            ranked("longest", F.lit(1), shortest_rank_of_longest),
-            ranked("shortest", longest_rank_of_shortest, F.lit(1)),
-        )
+        F.array(ranked("longest", F.lit(1), F.col("of_longest")), ranked("shortest", F.col("of_shortest"), F.lit(1)))
     )
-    return winners.filter(F.col("longest").isNotNull()).select(F.inline(rows))
+    return ranks.filter(F.col("won").isNotNull()).select(F.inline(rows))
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:

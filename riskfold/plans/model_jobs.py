@@ -50,9 +50,9 @@ def holdout_model(spark: SparkSession, folder: str, settings: dict | None = None
     return _model(spark, path, lambda: mdl.fit_default_model(rows, settings), train)
 
 
-def _held_out_scores(spark: SparkSession, folder: str, model: PipelineModel) -> DataFrame:
+def _held_out_scores(spark: SparkSession, folder: str, model: PipelineModel, *more: str) -> DataFrame:
     _, test = mdl.held_out(history(spark, folder).filter(F.col(LABEL).isNotNull()))
-    return mdl.probability_of_default(model, test).select("loan_id", LABEL, "probability_default")
+    return mdl.probability_of_default(model, test).select("loan_id", LABEL, "probability_default", *more)
 
 
 def train_default_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +67,12 @@ def evaluate_default_model(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.evaluation(train, scored)
 
 
+def audit_gender_outcomes(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
+    """Approvals and errors of the default model for each gender among the held-out loans."""
+    scored = _held_out_scores(spark, folder, holdout_model(spark, folder, settings), "gender")
+    return mdl.outcomes_by_group(scored, "gender")
+
+
 def score_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Raw loan requests with the default prediction and probability."""
     return mdl.score_loans(full_model(spark, folder), requests(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from riskfold.operators import trips as ops
@@ -120,3 +121,13 @@ def test_extreme_trips_plan_has_no_window(spark, medium):
 
     plan = trip_reports.extreme_trips(spark, medium)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_extreme_trips_scans_the_table_twice(spark, medium):
+    from riskfold.plans import trip_reports
+
+    result = trip_reports.extreme_trips(spark, medium)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # The plan lists a scan more than once; each scan names its columns anew.
+    assert len(set(re.findall(r"FileScan parquet \[\w+#\d+", plan))) == 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,37 @@ from riskfold.llm import rolling
 
 #: Bytes of text that go into one shard; a task holds one shard in memory.
 PER_SHARD = 12_000_000
-#: Words whose ids a worker remembers before it starts anew.
+#: Words in each of the two generations whose ids a worker remembers.
 REMEMBERED = 200_000
 MAGIC = b"TOKSHRD1"
 #: Key under which a document without an id is stored.
 NO_ID = -(2**63)
 
-_tokenizers: dict[str, tuple[object, dict[bytes, bytes]]] = {}
+
+class WordMemory:
+    """Ids of the words met lately.
+
+    When the younger generation is full it becomes the older one, whose words are forgotten
+    unless they have come up since.  Frequent words thus stay, and memory is bounded.
+    """
+
+    def __init__(self) -> None:
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def ids(self, words: set[bytes], encode: Callable[[list[str]], list[bytes]]) -> dict[bytes, bytes]:
+        """A table that holds the ids of at least these words; unknown ones are encoded."""
+        if len(self.young) > REMEMBERED:
+            self.young, self.old = {}, self.young
+        missing = words - self.young.keys()
+        for word in missing & self.old.keys():
+            self.young[word] = self.old[word]
+        new = list(missing - self.old.keys())
+        self.young.update(zip(new, encode([w.decode() for w in new]), strict=True))
+        return self.young
+
+
+_tokenizers: dict[str, tuple[object, WordMemory]] = {}
 
 
 class PerfectHash:
@@ -193,8 +217,8 @@ def _encoded(texts: pa.Array, path: str, width: int, words_apart: bool) -> Itera
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        _tokenizers[path] = Tokenizer.from_file(path), {}
-    tokenizer, known = _tokenizers[path]
+        _tokenizers[path] = Tokenizer.from_file(path), WordMemory()
+    tokenizer, memory = _tokenizers[path]
     kind = f"<u{width}"
 
     def encode(pieces: list[str]) -> list[bytes]:
@@ -205,10 +229,6 @@ def _encoded(texts: pa.Array, path: str, width: int, words_apart: bool) -> Itera
         return
     for begin in range(0, len(texts), 500):
         split = [x.encode().split() for x in texts.slice(begin, 500).to_pylist()]
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) > REMEMBERED:
-            known.clear()
-            new = list({w for words in split for w in words})
-        known.update(zip(new, encode([w.decode() for w in new]), strict=True))
+        known = memory.ids(set().union(*split), encode)
         for words in split:
             yield b"".join(map(known.__getitem__, words))

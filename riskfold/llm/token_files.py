@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from riskfold.llm import rolling
 #: Bytes of text that go into one shard; a task holds one shard in memory.
 PER_SHARD = 12_000_000
 #: Words in each of the two generations whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 MAGIC = b"TOKSHRD1"
 #: Key under which a document without an id is stored.
 NO_ID = -(2**63)
@@ -222,7 +223,9 @@ def _encoded(texts: pa.Array, path: str, width: int, words_apart: bool) -> Itera
     kind = f"<u{width}"
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(ids), kind).tobytes()
+        return [data[width * a : width * b] for a, b in pairwise(accumulate(map(len, ids), initial=0))]
 
     if not words_apart:
         yield from encode(texts.to_pylist())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,14 @@ from riskfold.session import work_root
 SIDE = 10
 #: Documents behind one bucket of table keys.
 PER_BUCKET = 10_000
+#: Texts of a split table entry with which others there are compared at first; each later round takes so many times more.
+HUBS = 16
+#: Up to this many document ids are broadcast to pick their texts; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("near", pa.int64()), ("far", pa.int64()), ("parts", pa.binary())])
+_ENTRY = pa.schema([(x, pa.int64()) for x in ("key", "doc_id", "n_shingles", "root")])
+ENTRY = "key bigint, doc_id bigint, n_shingles bigint, root bigint"
 SIGNATURE = "doc_id bigint, n_shingles bigint, near bigint, far bigint, parts binary"
 _multipliers = np.random.default_rng(6).integers(0, 2**63, 4 * SIDE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -33,9 +39,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     link.  Instead of 400 minhashes, 40 are computed: two collections of ten keys of two, and
     every pair of a key from each forms the key of one table.  Texts at the threshold then
     miss each other in all tables once in some 14,000 times.  Texts with equal sets are first
-    folded into the one with the smallest id.  Within a table entry every text is compared
-    with the smallest id there, never all with all; a group is linked through many
-    tables with different members.  Each such pair is confirmed on the full sets.
+    folded into the one with the smallest id.  First every text of a table entry is compared
+    with a small id there, which joins most groups.  Entries whose texts are still in several
+    groups are then searched until no pair of two groups is left, see ``_join_entries``.
+    Each pair is confirmed on the full sets.
 
     Returns one row for each doc_id: n_shingles, component_id (the smallest id reachable)
     and kept (whether that is its own).  Rows that share a doc_id count as one document, with
@@ -71,9 +78,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             ids = batch.column("doc_id").to_numpy()
             order = np.argsort(ids)
             ids = ids[order]
-            parts = np.frombuffer(b"".join(batch.column("parts").to_pylist()), np.uint64).reshape(len(ids), 2 * SIDE)[order]
-            table = np.arange(SIDE * SIDE, dtype=np.uint64).reshape(1, SIDE, SIDE)
-            key = rolling.mix(parts[:, :SIDE, None] * np.uint64(5) + parts[:, None, SIDE:] + table).reshape(-1)
+            key = _table_keys(batch.column("parts"))[order].reshape(-1)
             row = np.repeat(np.arange(len(ids)), SIDE * SIDE)
             order, group, begins = buckets.key_groups(key)
             hub = order[begins]
@@ -117,12 +122,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             keep = pa.array(100 * shared >= percent * union)
             yield batch.select(["doc_id", "hub"]).filter(keep)
 
-    hubs = texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
-    links = (
-        pairs.join(texts, "doc_id").join(hubs, "hub").select("doc_id", "hub", "text", "hub_text")
-        .mapInArrow(confirm, "doc_id bigint, hub bigint")
-    )
-    groups = connected(links.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        paired = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
+        some = texts.join(F.broadcast(paired) if paired.count() <= BROADCAST_IDS else paired, "doc_id", "left_semi")
+        hubs = some.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
+        both = pairs.join(some, "doc_id").join(hubs, "hub").select("doc_id", "hub", "text", "hub_text")
+        return both.mapInArrow(confirm, "doc_id bigint, hub bigint").toDF("a", "b")
+
+    groups = _join_entries(leaders.select("lead.*", "n_shingles"), connected(confirmed(pairs)), confirmed, percent)
     leaders = leaders.select("near", "far", "n_shingles", F.col("lead.doc_id").alias("leader"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "leader")).otherwise(F.col("doc_id"))
     return (
@@ -132,6 +140,49 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def _join_entries(signed: DataFrame, groups: DataFrame, confirmed: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Compare texts that share a table entry but no group, until every such pair is linked or refuted.
+
+    In each entry the texts outside of its largest group are compared with some texts of other groups, the hubs, and
+    the groups are joined anew.  All entries prefer the same hubs.  Each round takes ``HUBS`` times more of them, so
+    most texts find their group by a few comparisons; in the last round every text is a hub.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _table_keys(batch.column("parts")).view(np.int64)
+            rest = (np.repeat(batch.column(x).to_numpy(), SIDE * SIDE) for x in _ENTRY.names[1:])
+            yield pa.record_batch([pa.array(x) for x in (keys.reshape(-1), *rest)], schema=_ENTRY)
+
+    def rooted(rows: DataFrame) -> DataFrame:
+        return rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+    entries = rooted(signed).select("doc_id", "n_shingles", "root", "parts").mapInArrow(spread, ENTRY)
+    split = entries.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key").checkpoint()
+    members = entries.join(F.broadcast(split) if split.count() <= BROADCAST_IDS else split, "key").checkpoint()
+    reach = HUBS
+    while True:
+        sizes = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+        split = sizes.groupBy("key").agg(
+            F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("largest"), F.sum("n").alias("size")
+        ).where("largest < size").checkpoint()
+        most = split.agg(F.max("size")).first()[0]
+        if most is None:
+            return groups
+        both = members.join(split, "key")
+        chosen = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) * F.col("size") < reach * 2**31
+        hubs = both.where(chosen).select("key", *(F.col(x).alias(f"hub_{x}") for x in ("doc_id", "n_shingles", "root")))
+        small, large = F.least("n_shingles", "hub_n_shingles"), F.greatest("n_shingles", "hub_n_shingles")
+        # Sets of too different sizes cannot overlap enough.
+        pairs = both.where("root != main").join(hubs, "key").where((F.col("root") != F.col("hub_root")) & (100 * small >= percent * large))
+        pairs = pairs.select(F.greatest("doc_id", "hub_doc_id").alias("doc_id"), F.least("doc_id", "hub_doc_id").alias("hub")).distinct()
+        groups = connected(groups.toDF("a", "b").union(confirmed(pairs)))
+        if most <= reach:
+            return groups
+        members = rooted(members.drop("root")).checkpoint()
+        reach *= HUBS
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: rows (node, root), without nodes that have no link.
 
@@ -154,6 +205,13 @@ def connected(links: DataFrame) -> DataFrame:
         mark = now
 
 
+def _table_keys(parts: pa.Array) -> np.ndarray:
+    """The key of each text in each table, one row for each text."""
+    parts = np.frombuffer(b"".join(parts.to_pylist()), np.uint64).reshape(len(parts), 2 * SIDE)
+    table = np.arange(SIDE * SIDE, dtype=np.uint64).reshape(1, SIDE, SIDE)
+    return rolling.mix(parts[:, :SIDE, None] * np.uint64(5) + parts[:, None, SIDE:] + table).reshape(len(parts), SIDE * SIDE)
+
+
 def _shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of the distinct shingles of each text, in that order."""
     data, offsets = rolling.text_buffer(column)

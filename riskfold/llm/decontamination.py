@@ -70,9 +70,18 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns.  Rows without a doc_id stay."""
-    hit = find_benchmark_text(documents, benchmark, window).where("n_hit > 0").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+    """The documents that hold no benchmark window, with all their columns.  Each row without a doc_id is judged alone."""
+    work_root(documents.sparkSession)
+
+    def clean(rows: DataFrame, texts: DataFrame) -> DataFrame:
+        return rows.join(find_benchmark_text(texts, benchmark, window).where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+
+    named = documents.where("doc_id is not null")
+    # The keys of the other rows are stored, because they could differ if they were made again for the removal.
+    others = documents.where("doc_id is null").select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id")).checkpoint()
+    if others.isEmpty():
+        return clean(named, named)
+    return clean(named, named).unionByName(clean(others, others.select("doc_id", "row.text")).select("row.*"))
 
 
 def _window(width: int) -> Callable[[Column], Column]:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from riskfold.session import work_root
 
-#: Path segments that form the template; the rest of a longer path is one more, whatever it holds.
-DEPTH = 3
 #: A branch point becomes a wildcard from this many different segments on, if they have fewer than FEW pages each.
 KINDS, FEW = 20, 5
 #: Labelled pages at even odds that smooth the purity of a template, and the purity from which it is rejected.
@@ -62,13 +60,13 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     named = pages.withColumns({"url_host": host, "url_path": path})
     named = named.withColumn("url_match", matching_rule(F.col("url_host"), F.col("url_path"), rules))
     masked = F.regexp_replace("url_path", r"[0-9]+", "#")
-    named = named.withColumn("url_shape", F.array_remove(F.split(masked, "/", DEPTH + 2), ""))
+    named = named.withColumn("url_shape", F.array_remove(F.split(masked, "/"), ""))
     blocked = F.col("url_match.verdict") == "block"
     tree = named.groupBy(F.col("url_host").alias("host"), F.col("url_shape").alias("shape")).agg(
         F.count("*").alias("n"), F.count("url_match").alias("labelled"), F.count_if(blocked).alias("blocked")
     ).withColumn("template", F.array().cast("array<string>")).checkpoint()
 
-    for depth in range(DEPTH):
+    for depth in range(tree.agg(F.max(F.size("shape"))).first()[0] or 0):
         segment = F.coalesce(F.get("shape", F.lit(depth)), F.lit(""))
         node = tree.select("host", "template", segment.alias("segment"), "n", "labelled", "blocked")
         branches = node.groupBy("host", "template", "segment").agg(*(F.sum(x).alias(x) for x in ("n", "labelled", "blocked")))

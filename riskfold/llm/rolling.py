@@ -69,8 +69,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 * CHUNK
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every word; space, tab, line feed to carriage return part words."""
-    solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    inner = offsets[(offsets > 0) & (offsets < len(data))]
+    return solid_spans(~((data == 32) | ((data >= 9) & (data <= 13))), offsets)
+
+
+def solid_spans(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every unbroken stretch of ``solid`` bytes within a text."""
+    inner = offsets[(offsets > 0) & (offsets < len(solid))]
     before = np.concatenate(([False], solid[:-1]))
     before[inner] = False
     starts = np.flatnonzero(solid & ~before)

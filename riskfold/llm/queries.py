@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import (
-    decontamination, language, language_model, mixing, near_duplicates, passages, quality, suffixes, token_files, url_filter,
+    decontamination, language, language_model, mixing, near_duplicates, passages, quality, ranked_search, suffixes, token_files,
+    url_filter,
 )
 from riskfold.session import output_path
 
@@ -118,3 +119,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """For each document: bytes, bytes and runs removed as part of earlier strings of 100 bytes, and a digest of the rest."""
     cut = suffixes.remove_repeated_strings(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item: the 50 documents that match its words best, to look for sources and paraphrases."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -62,18 +62,26 @@ def dmy_moment(c: Column) -> Column:
     return F.when(c.rlike(DMY_MOMENT_PATTERN) & clock_ok, seconds)
 
 
-def as_of_seconds(as_of: datetime) -> int:
-    """Naive epoch seconds of a moment such as the as-of time."""
-    delta = as_of - datetime(1970, 1, 1)
-    return delta.days * SECONDS_PER_DAY + delta.seconds
+def as_of_seconds(as_of: datetime | str, months_back: int = 0) -> Column:
+    """Naive epoch seconds of the as-of time, moved back by calendar months.
 
+    ``as_of`` is one moment for all rows, or the name of a TIMESTAMP_NTZ column with a moment for each.
+    """
+    if isinstance(as_of, str):
+        moment = F.col(as_of)
+        day = F.add_months(F.to_date(moment), -months_back)
+        clock = F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+        return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + clock
+    delta = months_before(as_of, months_back) - datetime(1970, 1, 1)
+    return F.lit(delta.days * SECONDS_PER_DAY + delta.seconds)
 
-def days_from_moment(moment_seconds: Column, as_of: datetime) -> Column:
+
+def days_from_moment(moment_seconds: Column, as_of: datetime | str) -> Column:
     """Whole days from a moment to ``as_of``, floored (minus one hour is -1)."""
-    return F.floor((F.lit(as_of_seconds(as_of)) - moment_seconds) / F.lit(SECONDS_PER_DAY)).cast("bigint")
+    return F.floor((as_of_seconds(as_of) - moment_seconds) / F.lit(SECONDS_PER_DAY)).cast("bigint")
 
 
-def days_from_date(day: Column, as_of: datetime) -> Column:
+def days_from_date(day: Column, as_of: datetime | str) -> Column:
     """Whole days from midnight of ``day`` to ``as_of``, floored."""
     return days_from_moment(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY, as_of)
 

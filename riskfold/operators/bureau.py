@@ -39,7 +39,6 @@ from riskfold.functions import (
     dmy_date,
     dmy_moment,
     integer_text,
-    months_before,
     number_text,
     yyyymmdd_date,
 )
@@ -192,12 +191,12 @@ def report_sections(report: Column) -> list[Column]:
     return cols
 
 
-def parse_reports(pulls: DataFrame) -> DataFrame:
+def parse_reports(pulls: DataFrame, *more: str) -> DataFrame:
     """Structured reports of the pulls whose payload is a report.
 
     Columns: ``pull_id``, ``application_id``, ``pulled_at``, the four scalar
-    sections as structs of text, and the four histories as lists.  Repeated
-    deliveries are kept; callers de-duplicate where the result needs it.
+    sections as structs of text, and the four histories as lists; and the columns
+    named by ``more``.  Repeated deliveries are kept; callers de-duplicate where the result needs it.
 
     Non-reports are dropped by exploding a zero- or one-element array rather than
     by a filter: a filter would be pushed below the parse and evaluate the JSON
@@ -206,9 +205,9 @@ def parse_reports(pulls: DataFrame) -> DataFrame:
     parsed = parse_payload(pulls)
     r = F.col("report")
     kept = parsed.select(
-        "pull_id", "application_id", "pulled_at", F.explode(F.when(r.isNotNull(), F.array(r))).alias("report")
+        "pull_id", "application_id", "pulled_at", *more, F.explode(F.when(r.isNotNull(), F.array(r))).alias("report")
     )
-    return kept.select("pull_id", "application_id", "pulled_at", *report_sections(F.col("report")))
+    return kept.select("pull_id", "application_id", "pulled_at", *more, *report_sections(F.col("report")))
 
 
 def document_features(documents: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -436,7 +435,7 @@ def with_derived(reports: DataFrame) -> DataFrame:
     return reports.withColumns(dict(_derived_items()))
 
 
-def phone_recency(as_of: datetime = AS_OF) -> dict[str, Column]:
+def phone_recency(as_of: datetime | str = AS_OF) -> dict[str, Column]:
     both_keys = _holds_key("telephonehistory", "homenoupdatedondate") & _holds_key(
         "telephonehistory", "mobilenoupdatedondate"
     )
@@ -480,7 +479,7 @@ def phone_update_frequency() -> dict[str, Column]:
     return out
 
 
-def employment_features(as_of: datetime = AS_OF, with_employer: bool = True) -> dict[str, Column]:
+def employment_features(as_of: datetime | str = AS_OF, with_employer: bool = True) -> dict[str, Column]:
     emp = F.col("employmenthistory")
     latest = F.col("_latest_job")
     has_date_key = _holds_key("employmenthistory", "updateondate")
@@ -515,7 +514,7 @@ def enquiry_counts() -> dict[str, Column]:
     }
 
 
-def enquiry_timing(as_of: datetime = AS_OF) -> dict[str, Column]:
+def enquiry_timing(as_of: datetime | str = AS_OF) -> dict[str, Column]:
     moments = F.col("_moments")
     n = F.size(moments)
     later = F.slice(moments, 2, F.greatest(n - 1, F.lit(0)))
@@ -526,17 +525,17 @@ def enquiry_timing(as_of: datetime = AS_OF) -> dict[str, Column]:
     }
 
 
-def delinquency_features(as_of: datetime = AS_OF) -> dict[str, Column]:
+def delinquency_features(as_of: datetime | str = AS_OF) -> dict[str, Column]:
     di = F.col("deliquencyinformation")
     period = yyyymmdd_date(di["periodnum"])
-    cutoff = as_of_seconds(months_before(as_of, 6))
+    cutoff = as_of_seconds(as_of, months_back=6)
     period_seconds = F.unix_date(period).cast("bigint") * 86400
     return {
         "monthsinarrears": F.coalesce(number_text(di["monthsinarrears"]), F.lit(0.0)),
         "periodnum": period,
         "deliquent_subscriber_name": di["subscribername"],
         "Account_Age": F.coalesce(F.floor(days_from_date(period, as_of) / F.lit(30)).cast("bigint"), F.lit(0).cast("bigint")),
-        "Is_Recently_Delinquent": F.coalesce(period_seconds >= F.lit(cutoff), F.lit(False)),
+        "Is_Recently_Delinquent": F.coalesce(period_seconds >= cutoff, F.lit(False)),
     }
 
 
@@ -580,7 +579,7 @@ def account_ratios() -> dict[str, Column]:
     }
 
 
-def personal_features(as_of: datetime = AS_OF) -> dict[str, Column]:
+def personal_features(as_of: datetime | str = AS_OF) -> dict[str, Column]:
     pd_ = F.col("personaldetailssummary")
     birth = dmy_date(pd_["birthdate"])
     return {
@@ -616,12 +615,12 @@ _DATED_GROUPS = {"phone_recency", "employment_features", "enquiry_timing", "deli
 
 
 @functools.lru_cache(maxsize=64)
-def _group_items(name: str, as_of: datetime) -> tuple[tuple[str, Column], ...]:
+def _group_items(name: str, as_of: datetime | str) -> tuple[tuple[str, Column], ...]:
     fn = FEATURE_GROUPS[name]
     return tuple((fn(as_of) if name in _DATED_GROUPS else fn()).items())
 
 
-def _group_columns(name: str, as_of: datetime) -> dict[str, Column]:
+def _group_columns(name: str, as_of: datetime | str) -> dict[str, Column]:
     """The named expressions of one feature group.
 
     Building the expression trees costs about a second of Python and Py4J calls, so
@@ -631,26 +630,29 @@ def _group_columns(name: str, as_of: datetime) -> dict[str, Column]:
     return dict(_group_items(name, as_of))
 
 
-def feature_group(reports: DataFrame, name: str, as_of: datetime = AS_OF) -> DataFrame:
+def feature_group(reports: DataFrame, name: str, as_of: datetime | str = AS_OF) -> DataFrame:
     """One feature group for every report row: ``pull_id``, ``application_id`` and its columns."""
     cols = _group_columns(name, as_of)
     return with_derived(reports).select("pull_id", "application_id", *[c.alias(n) for n, c in cols.items()])
 
 
 @functools.lru_cache(maxsize=16)
-def _feature_tuple(as_of: datetime) -> tuple[Column, ...]:
+def _feature_tuple(as_of: datetime | str) -> tuple[Column, ...]:
     merged: dict[str, Column] = {"application_id": F.col("application_id")}
     for name in FEATURE_GROUPS:
         merged.update(_group_columns(name, as_of))
     return tuple(merged[n].alias(n) for n in FEATURE_COLUMNS)
 
 
-def all_feature_columns(as_of: datetime = AS_OF) -> list[Column]:
-    """The 48 feature expressions (``application_id`` first) in output order."""
+def all_feature_columns(as_of: datetime | str = AS_OF) -> list[Column]:
+    """The 48 feature expressions (``application_id`` first) in output order.
+
+    ``as_of`` is the moment from which days are counted, or the name of a column that holds one for each report.
+    """
     return list(_feature_tuple(as_of))
 
 
-def bureau_features(reports: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def bureau_features(reports: DataFrame, as_of: datetime | str = AS_OF) -> DataFrame:
     """``pull_id`` and the 48 features for every report row (one narrow projection)."""
     return with_derived(reports).select("pull_id", *all_feature_columns(as_of))
 

@@ -22,26 +22,30 @@ Persistence
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import inspect
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.operators import imputation, loans
 from riskfold.operators.imputation import KEY_COLUMNS, SmartImputer
 from riskfold.operators.loans import JobForeignInteractions, LoanFeatures, OrdinalDurations
+from riskfold.operators.running import roc_areas, totals_before
 from riskfold.schemas import LABEL
 
 # Boosted-tree settings of the default model.
@@ -54,6 +58,7 @@ GBT_SETTINGS = {
     "seed": 42,
 }
 CODE_SUFFIX = "__code"
+HIGH_SUFFIX = "__high"
 RAW = "__raw"
 # Clip bounds of probabilities inside the log-loss.
 LOG_LOSS_EPS = 1e-15
@@ -62,43 +67,59 @@ LOG_LOSS_EPS = 1e-15
 class NumericSentinel(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learn, per numeric column, a fill value one below the column minimum.
 
-    The fitted model replaces null and NaN with it, since MLlib trees accept neither.
+    The fitted model replaces null and NaN with it, since MLlib trees accept neither.  A split can then send missing
+    values only to the side of the small ones.  With ``bothSides`` every column that misses values in training gets a
+    copy, ``<column>__high``, filled one above the maximum, so that a tree can choose the side.
     """
 
     inputCols = Param(Params._dummy(), "inputCols", "numeric columns", TypeConverters.toListString)
+    bothSides = Param(Params._dummy(), "bothSides", "add copies filled above the maximum", TypeConverters.toBoolean)
 
-    def __init__(self, inputCols: list[str] | None = None):
+    def __init__(self, inputCols: list[str] | None = None, bothSides: bool = False):
         super().__init__()
-        self._set(inputCols=inputCols or [])
+        self._set(inputCols=inputCols or [], bothSides=bothSides)
 
     def _fit(self, dataset: DataFrame) -> "NumericSentinelModel":
         cols = self.getOrDefault("inputCols")
-        fills = {}
+        fills, highs = {}, {}
         if cols:
-            row = dataset.agg(*[F.min(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+            value = {c: _number(c) for c in cols}
+            row = dataset.agg(F.count(F.lit(1)), *(f(value[c]) for c in cols for f in (F.min, F.max, F.count))).first()
             for i, c in enumerate(cols):
-                low = row[f"m{i}"]
+                low, high, present = row[3 * i + 1 : 3 * i + 4]
                 fills[c] = (low - 1.0) if low is not None else -1.0
+                if self.getOrDefault("bothSides") and 0 < present < row[0]:
+                    highs[c] = high + 1.0
         model = NumericSentinelModel()
-        model._set(fillJson=json.dumps(fills))
+        model._set(fillJson=json.dumps(fills), highJson=json.dumps(highs))
         return model
 
 
+def _number(name: str) -> Column:
+    """A column as a double, NaN as null."""
+    value = F.col(f"`{name}`").cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 class NumericSentinelModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     fillJson = Param(Params._dummy(), "fillJson", "fill value per column as JSON", TypeConverters.toString)
+    highJson = Param(Params._dummy(), "highJson", "fill value per copied column as JSON", TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(fillJson="{}")
+        self._setDefault(fillJson="{}", highJson="{}")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        fills = json.loads(self.getOrDefault("fillJson"))
-        present = {c: v for c, v in fills.items() if c in dataset.columns}
-        def filled(c: str, v: float):
-            value = F.col(f"`{c}`").cast("double")
-            return F.coalesce(F.when(~F.isnan(value), value), F.lit(float(v)))
+    @property
+    def outputs(self) -> list[str]:
+        """The filled columns, and the copies."""
+        fills, highs = (json.loads(self.getOrDefault(p)) for p in ("fillJson", "highJson"))
+        return [*fills, *(c + HIGH_SUFFIX for c in highs)]
 
-        return dataset.withColumns({c: filled(c, v) for c, v in present.items()})
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        fills, highs = (json.loads(self.getOrDefault(p)) for p in ("fillJson", "highJson"))
+        filled = {c: F.coalesce(_number(c), F.lit(float(v))) for c, v in fills.items() if c in dataset.columns}
+        copies = {c + HIGH_SUFFIX: F.coalesce(_number(c), F.lit(float(v))) for c, v in highs.items() if c in dataset.columns}
+        return dataset.withColumns(filled | copies)
 
 
 def feature_stages(with_flags_and_crosses: bool = True, fill: bool = True) -> list:
@@ -111,9 +132,9 @@ def feature_stages(with_flags_and_crosses: bool = True, fill: bool = True) -> li
     ]
 
 
-def fit_feature_chain(train: DataFrame, with_flags_and_crosses: bool = True) -> PipelineModel:
-    """Fit the feature chain on labelled rows."""
-    return Pipeline(stages=feature_stages(with_flags_and_crosses)).fit(train)
+def fit_feature_chain(train: DataFrame, with_flags_and_crosses: bool = True, more: Sequence[Estimator] = ()) -> PipelineModel:
+    """Fit the feature chain, and after it the stages in ``more``, on labelled rows."""
+    return Pipeline(stages=[*feature_stages(with_flags_and_crosses), *more]).fit(train)
 
 
 def _model_inputs(featured: DataFrame, label: str) -> tuple[list[str], list[str]]:
@@ -123,7 +144,7 @@ def _model_inputs(featured: DataFrame, label: str) -> tuple[list[str], list[str]
     return text, numeric
 
 
-def fit_loan_features(labelled: DataFrame, label: str = LABEL) -> tuple[PipelineModel, list[str], list[str]]:
+def fit_loan_features(labelled: DataFrame, label: str = LABEL, more: Sequence[Estimator] = ()) -> tuple[PipelineModel, list[str], list[str]]:
     """Fit the feature chain and the category encoding on labelled rows.
 
     Returns the fitted stages as one ``PipelineModel`` and the names of the text
@@ -131,7 +152,7 @@ def fit_loan_features(labelled: DataFrame, label: str = LABEL) -> tuple[Pipeline
     ``StringIndexer`` into ``<column>__code``: levels in ascending order, one more
     code for unseen or null values.
     """
-    chain = fit_feature_chain(labelled)
+    chain = fit_feature_chain(labelled, more=more)
     featured = chain.transform(labelled)
     text, numeric = _model_inputs(featured, label)
     indexer = StringIndexer(
@@ -143,24 +164,30 @@ def fit_loan_features(labelled: DataFrame, label: str = LABEL) -> tuple[Pipeline
     return PipelineModel(stages=[*chain.stages, indexer]), text, numeric
 
 
-def fit_default_model(train: DataFrame, settings: dict | None = None, label: str = LABEL) -> PipelineModel:
-    """Fit the whole scoring pipeline on the rows of ``train`` with a non-null label."""
+def fit_default_model(
+    train: DataFrame, settings: dict | None = None, label: str = LABEL, more: Sequence[Estimator] = (), both_sides: bool = False
+) -> PipelineModel:
+    """Fit the whole scoring pipeline on the rows of ``train`` with a non-null label.
+
+    ``more`` are stages that make further inputs after the loan features.  With ``both_sides`` splits can send
+    missing numbers to either side.
+    """
     settings = {**GBT_SETTINGS, **(settings or {})}
     # Every fitted stage makes a pass over the training rows; keep them cached
     # for the whole fit instead of reading the table once per pass.
     labelled = train.filter(F.col(label).isNotNull()).persist()
     try:
-        return _fit_on(labelled, settings, label)
+        return _fit_on(labelled, settings, label, more, both_sides)
     finally:
         labelled.unpersist()
 
 
-def _fit_on(labelled: DataFrame, settings: dict, label: str) -> PipelineModel:
-    features, text, numeric = fit_loan_features(labelled, label)
+def _fit_on(labelled: DataFrame, settings: dict, label: str, more: Sequence[Estimator], both_sides: bool) -> PipelineModel:
+    features, text, numeric = fit_loan_features(labelled, label, more)
     indexer = features.stages[-1]
     indexed = features.transform(labelled)
-    sentinel = NumericSentinel(inputCols=numeric).fit(indexed)
-    assembler = VectorAssembler(inputCols=numeric + [c + CODE_SUFFIX for c in text], outputCol="features")
+    sentinel = NumericSentinel(inputCols=numeric, bothSides=both_sides).fit(indexed)
+    assembler = VectorAssembler(inputCols=sentinel.outputs + [c + CODE_SUFFIX for c in text], outputCol="features")
     max_levels = max([len(levels) + 1 for levels in indexer.labelsArray] or [2])
     gbt = GBTClassifier(
         labelCol=label,
@@ -181,12 +208,12 @@ def _fit_on(labelled: DataFrame, settings: dict, label: str) -> PipelineModel:
     return PipelineModel(stages=[*features.stages, sentinel, assembler, trees])
 
 
-def probability_of_default(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` with ``probability_default`` appended, every input column kept unchanged."""
+def probability_of_default(model: PipelineModel, df: DataFrame, *more: str) -> DataFrame:
+    """``df`` with ``probability_default`` appended, and other outputs named by ``more``; every input column is kept unchanged."""
     cols = df.columns
     scored = model.transform(df.withColumn(RAW, F.struct(*[F.col(f"`{c}`") for c in cols])))
     prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(*[F.col(RAW)[c].alias(c) for c in cols], prob.alias("probability_default"))
+    return scored.select(*[F.col(RAW)[c].alias(c) for c in cols], prob.alias("probability_default"), *more)
 
 
 def score_loans(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -268,9 +295,9 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def feature_version() -> str:
+def feature_version(*more: ModuleType) -> str:
     """Changes with the code that builds features, fills and the model, so that no stored model outlives it."""
-    code = "".join(inspect.getsource(m) for m in (imputation, loans, sys.modules[__name__]))
+    code = "".join(inspect.getsource(m) for m in (imputation, loans, sys.modules[__name__], *more))
     return hashlib.sha1(code.encode()).hexdigest()[:16]
 
 
@@ -301,3 +328,80 @@ def outcomes_by_group(scored: DataFrame, group: str, limit: float = 0.5) -> Data
         F.avg(F.when(label == 1, approved.cast("int"))).alias("defaulted_approval_rate"),
         F.avg("probability_default").alias("mean_probability"),
     )
+
+
+def quality_by_group(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Loans, share of defaults, exact ROC area and log-loss of ``probability_default`` in each group."""
+    y, p = F.col(LABEL).cast("double"), F.col("probability_default")
+    measures = scored.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("held_out_loans"), F.avg(y).alias("default_rate"), F.avg(log_loss_column(y, p)).alias("log_loss")
+    )
+    areas = roc_areas(scored, groups, LABEL, "probability_default")
+    return measures.join(areas, groups, "left").select(*groups, "held_out_loans", "default_rate", "auc", "log_loss")
+
+
+def approval_cutoffs(scored: DataFrame) -> DataFrame:
+    """For every distinct ``probability_default`` what approving all loans up to it would mean.
+
+    Takes rows with the label, the probability and ``amount``, of which a missing one counts as 0.
+    """
+    amount = F.coalesce(_number("amount"), F.lit(0.0))
+    bad = F.col(LABEL) == 1
+    sums = {"approved": F.count(F.lit(1)), "defaults": F.count_if(bad), "amount_approved": F.sum(amount), "amount_defaulted": F.sum(F.when(bad, amount).otherwise(0.0))}
+    at = scored.groupBy(F.col("probability_default").alias("cutoff")).agg(*(v.alias(k) for k, v in sums.items()))
+    up_to = {k: F.col(k) + F.col(f"{k}_before") for k in sums}
+    rows = totals_before(at, [], "cutoff", list(sums)).select("cutoff", *(v.alias(k) for k, v in up_to.items()))
+    every = scored.agg(F.count(F.lit(1)).alias("loans"))
+    return rows.join(F.broadcast(every)).select(
+        "cutoff", "approved", (F.col("approved") / F.col("loans")).alias("approval_rate"), "defaults",
+        (F.col("defaults") / F.col("approved")).alias("default_rate"), "amount_approved", "amount_defaulted",
+    )
+
+
+class Calibration(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learn how a model's scores turn into frequencies of default, from loans that the model was not fitted on.
+
+    Takes ``probability_default`` and the label, and fits a logistic curve over the log-odds of the scores.  Its slope is never
+    negative, so the order of the scores stays; overconfident scores get a slope below 1.
+    """
+
+    labelCol = Param(Params._dummy(), "labelCol", "label column", TypeConverters.toString)
+
+    def __init__(self, labelCol: str = LABEL):
+        super().__init__()
+        self._set(labelCol=labelCol)
+
+    def _fit(self, dataset: DataFrame) -> CalibrationModel:
+        rows = dataset.select(F.array(_log_odds(F.col("probability_default"))).alias("x"), F.col(self.getOrDefault("labelCol")).cast("double").alias("y"))
+        curve = LogisticRegression(featuresCol="v", labelCol="y", lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0]), standardization=False)
+        fitted = curve.fit(rows.select(array_to_vector("x").alias("v"), "y"))
+        model = CalibrationModel()
+        model._set(slope=float(fitted.coefficients[0]), intercept=float(fitted.intercept))
+        return model
+
+
+class CalibrationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``calibrated_probability`` next to the probability vector of a classifier."""
+
+    slope = Param(Params._dummy(), "slope", "slope over the log-odds", TypeConverters.toFloat)
+    intercept = Param(Params._dummy(), "intercept", "calibrated log-odds at even odds", TypeConverters.toFloat)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(slope=1.0, intercept=0.0)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        odds = _log_odds(vector_to_array(F.col("probability"))[1]) * self.getOrDefault("slope") + self.getOrDefault("intercept")
+        return dataset.withColumn("calibrated_probability", 1 / (1 + F.exp(-odds)))
+
+
+def _log_odds(p: Column) -> Column:
+    clipped = F.least(F.greatest(p, F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS))
+    return F.log(clipped / (1 - clipped))
+
+
+def out_of_fold_scores(train: DataFrame, fit: Callable[[DataFrame], PipelineModel], folds: int = 3, key: str = "loan_id") -> DataFrame:
+    """Training rows, each scored by a model fitted without it and without any other row of the same key."""
+    fold = F.pmod(F.xxhash64(key), F.lit(folds))
+    parts = [probability_of_default(fit(train.where(fold != i)), train.where(fold == i)) for i in range(folds)]
+    return functools.reduce(DataFrame.union, parts)

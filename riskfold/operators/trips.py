@@ -9,7 +9,7 @@ side, so no task ever holds more than one partition's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.schemas import TRIP_COLUMNS
@@ -180,3 +180,19 @@ def station_daily_balance(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("out") == 1).alias("departures"), F.count_if(F.col("out") == 0).alias("arrivals")
     )
     return counted.withColumn("net_change", F.col("arrivals") - F.col("departures"))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Bikes moved between stations without a trip, for each pair of stations and day.
+
+    A bike was moved when it starts from another station than the one where its last trip ended.  Trips of a bike are ordered by start
+    time, then trip id, whenever their records arrived; repeated records count once.  Where either station is unknown
+    nothing is said about the move, and no earlier trip stands in for the last one.
+    """
+    end = F.when(~F.coalesce(F.col("end_station_name").isin(EXCLUDED_END_NAMES), F.lit(False)), end_station_number(F.col("end_station_id")))
+    stops = trips.select("trip_id", "bike_id", "start_time", "start_station_id", end.alias("end_station")).dropDuplicates(["trip_id"])
+    last = F.lag("end_station").over(Window.partitionBy("bike_id").orderBy("start_time", "trip_id"))
+    moved = stops.withColumn("from_station_id", last).where("from_station_id <> start_station_id")
+    return moved.groupBy("from_station_id", F.col("start_station_id").alias("to_station_id"), F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("moves")
+    )

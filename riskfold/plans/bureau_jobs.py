@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import bureau as ops
+from riskfold.operators.anonymize import anonymize_pulls
 from riskfold.session import output_path
 from riskfold.sources import read_bureau_pulls, read_csv, read_table, table_path, write_csv, write_table
 
 AS_OF = ops.AS_OF
+# Session setting with the secret behind replaced phone numbers; needed only where feeds of several runs are to be joined.
+SECRET_KEY = "spark.riskfold.anonymize.secret"
 
 
 def _pulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,3 +207,8 @@ def write_features_csv(spark: SparkSession, folder: str, out_path: str | None =
     features = bureau_features(spark, folder)
     write_csv(features, out)
     return read_csv(spark, out, features.schema)
+
+
+def anonymize_bureau_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The bureau feed with every phone number replaced, for use outside the company."""
+    return anonymize_pulls(_pulls(spark, folder), spark.conf.get(SECRET_KEY, None))

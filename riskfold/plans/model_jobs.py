@@ -73,6 +73,26 @@ def audit_gender_outcomes(spark: SparkSession, folder: str, settings: dict | Non
     return mdl.outcomes_by_group(scored, "gender")
 
 
+def approval_cutoffs(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
+    """What every possible approval cutoff would mean among the held-out loans."""
+    return mdl.approval_cutoffs(_held_out_scores(spark, folder, holdout_model(spark, folder, settings), "amount"))
+
+
+def calibrate_default_model(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
+    """Correct the model's overconfident scores, save it with the correction, and score the held-out loans with both.
+
+    The correction is learned from training loans, each scored by a model that was fitted without it.
+    """
+    settings = {**mdl.GBT_SETTINGS, **(settings or {})}
+    train, test = mdl.held_out(history(spark, folder).filter(F.col(LABEL).isNotNull()))
+    base = holdout_model(spark, folder, settings)
+    scores = mdl.out_of_fold_scores(train, lambda rows: mdl.fit_default_model(rows, settings))
+    model = PipelineModel(stages=[*base.stages, mdl.Calibration().fit(scores)])
+    mdl.save_model(model, _store_path(spark, folder, "calibrated", settings))
+    scored = mdl.probability_of_default(model, test, "calibrated_probability")
+    return scored.select("loan_id", LABEL, F.col("probability_default").alias("raw_probability"), "calibrated_probability")
+
+
 def score_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Raw loan requests with the default prediction and probability."""
     return mdl.score_loans(full_model(spark, folder), requests(spark, folder))

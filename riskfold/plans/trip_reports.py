@@ -58,3 +58,8 @@ def dedupe_trips(spark: SparkSession, folder: str, out_path: str | None = None)
 def station_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Bikes leaving and reaching each station per day, to plan where bikes must be moved."""
     return ops.station_daily_balance(_trips(spark, folder))
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes moved between stations without a trip, per pair of stations and day."""
+    return ops.bike_relocations(_trips(spark, folder))

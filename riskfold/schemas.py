@@ -74,6 +74,15 @@ BIKE_TRIPS = T.StructType(
 TRIP_COLUMNS = [f.name for f in BIKE_TRIPS.fields]
 
 
+LOAN_APPLICATIONS = T.StructType(
+    [
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("application_id", T.LongType()),
+        T.StructField("decided_at", T.TimestampNTZType()),
+    ]
+)
+
+
 def _text_struct(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 

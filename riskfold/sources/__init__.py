@@ -4,6 +4,7 @@ from riskfold.sources.files import read_csv, read_table, write_csv, write_table
 from riskfold.sources.tables import (
     read_bureau_json,
     read_bureau_pulls,
+    read_loan_applications,
     read_loan_history,
     read_loan_requests,
     read_loans_csv,
@@ -17,6 +18,7 @@ __all__ = [
     "read_bureau_json",
     "read_bureau_pulls",
     "read_csv",
+    "read_loan_applications",
     "read_loan_history",
     "read_loan_requests",
     "read_loans_csv",

@@ -72,6 +72,11 @@ def read_bureau_pulls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BUREAU_PULLS).parquet(path)
 
 
+def read_loan_applications(spark: SparkSession, path: str) -> DataFrame:
+    """Which application each loan came from, and when it was decided."""
+    return spark.read.schema(schemas.LOAN_APPLICATIONS).parquet(path)
+
+
 def read_bureau_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Bureau report documents from JSON files, with the explicit report schema.
 

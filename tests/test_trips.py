@@ -131,3 +131,24 @@ def test_extreme_trips_scans_the_table_twice(spark, medium):
     plan = result._jdf.queryExecution().executedPlan().toString()
     # The plan lists a scan more than once; each scan names its columns anew.
     assert len(set(re.findall(r"FileScan parquet \[\w+#\d+", plan))) == 2
+
+
+def test_bikes_moved_without_a_trip(spark):
+    import random
+
+    draw = random.Random(3)
+    rows = []
+    for trip in range(400):
+        start = MON + timedelta(hours=draw.randrange(300))
+        ends = draw.choice(["1", " 2", "3", "N/A", None])
+        rows.append((trip, draw.randrange(5), "member", start, None, 5, draw.choice([1, 2, 3, None]), "S", ends, draw.choice(["A", "A", "A", None, "Stolen", "stolen"]), start))
+    draw.shuffle(rows)
+    moves, last = {}, {}
+    for r in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
+        before = last.get(r[1])
+        if before is not None and r[6] is not None and before != r[6]:
+            key = before, r[6], r[3].date()
+            moves[key] = moves.get(key, 0) + 1
+        last[r[1]] = int(r[8]) if r[8] not in (None, "N/A") and r[9] != "Stolen" else None
+    got = ops.bike_relocations(spark.createDataFrame(rows + rows[:50], BIKE_TRIPS)).collect()
+    assert {(r["from_station_id"], r["to_station_id"], r["day"]): r["moves"] for r in got} == moves

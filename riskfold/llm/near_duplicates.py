@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm import buckets, rolling
@@ -16,14 +16,15 @@ from riskfold.session import work_root
 SIDE = 10
 #: Documents behind one bucket of table keys.
 PER_BUCKET = 10_000
-#: Texts of a split table entry with which others there are compared at first; each later round takes so many times more.
-HUBS = 16
+#: Texts around a hub from which is told how frequent their differences from it are.
+SAMPLE = 64
 #: Up to this many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("near", pa.int64()), ("far", pa.int64()), ("parts", pa.binary())])
-_ENTRY = pa.schema([(x, pa.int64()) for x in ("key", "doc_id", "n_shingles", "root")])
-ENTRY = "key bigint, doc_id bigint, n_shingles bigint, root bigint"
+MEASURED = "doc_id bigint, hub bigint, n bigint, hub_n bigint, apart bigint"
+MARK = "hub bigint, key bigint, doc_id bigint, root bigint, n bigint, size bigint, at bigint, offers boolean, seeks boolean"
+MARK_NAMES = [x.split()[0] for x in MARK.split(", ")]
 SIGNATURE = "doc_id bigint, n_shingles bigint, near bigint, far bigint, parts binary"
 _multipliers = np.random.default_rng(6).integers(0, 2**63, 4 * SIDE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -40,9 +41,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     every pair of a key from each forms the key of one table.  Texts at the threshold then
     miss each other in all tables once in some 14,000 times.  Texts with equal sets are first
     folded into the one with the smallest id.  First every text of a table entry is compared
-    with a small id there, which joins most groups.  Entries whose texts are still in several
-    groups are then searched until no pair of two groups is left, see ``_join_entries``.
-    Each pair is confirmed on the full sets.
+    with small ids there, the hubs, which joins most groups.  Links between texts that miss
+    their hub but not each other are then found by what both changed, see ``_links_around_hubs``.
+    Each link is confirmed on the full sets.
 
     Returns one row for each doc_id: n_shingles, component_id (the smallest id reachable)
     and kept (whether that is its own).  Rows that share a doc_id count as one document, with
@@ -110,27 +111,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .distinct()
     )
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rolling.slices(batches, "text", rolling.CHUNK):
-            size = batch.num_rows
-            (row, shingle), (other_row, other) = (_shingles(batch.column(x), words) for x in ("text", "hub_text"))
-            rows, both = np.concatenate((row, other_row)), np.concatenate((shingle, other))
-            order = np.lexsort((both, rows))
-            rows, both = rows[order], both[order]
-            shared = np.bincount(rows[1:][(rows[1:] == rows[:-1]) & (both[1:] == both[:-1])], minlength=size)
-            union = np.bincount(rows, minlength=size) - shared
-            keep = pa.array(100 * shared >= percent * union)
-            yield batch.select(["doc_id", "hub"]).filter(keep)
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        paired = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-        some = texts.join(F.broadcast(paired) if paired.count() <= BROADCAST_IDS else paired, "doc_id", "left_semi")
-        hubs = some.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
-        both = pairs.join(some, "doc_id").join(hubs, "hub").select("doc_id", "hub", "text", "hub_text")
-        return both.mapInArrow(confirm, "doc_id bigint, hub bigint").toDF("a", "b")
-
-    groups = _join_entries(leaders.select("lead.*", "n_shingles"), connected(confirmed(pairs)), confirmed, percent)
+    frames = _frames(pairs)
+    measured = _with_texts(frames, texts).mapInArrow(_measure(words), MEASURED).checkpoint()
+    linked = 100 * (F.col("n") + F.col("hub_n") - F.col("apart")) >= percent * (F.col("n") + F.col("hub_n") + F.col("apart"))
+    links = measured.where(linked).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    groups = connected(links)
+    more = _links_around_hubs(measured.withColumn("linked", linked), groups, texts, words, percent)
+    groups = connected(groups.toDF("a", "b").union(more))
     leaders = leaders.select("near", "far", "n_shingles", F.col("lead.doc_id").alias("leader"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "leader")).otherwise(F.col("doc_id"))
     return (
@@ -140,47 +127,108 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
-def _join_entries(signed: DataFrame, groups: DataFrame, confirmed: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Compare texts that share a table entry but no group, until every such pair is linked or refuted.
+def _frames(pairs: DataFrame) -> DataFrame:
+    """Texts with the hubs they meet, and with the hubs that those meet: texts of one table entry then have a hub in common."""
+    pairs = pairs.checkpoint()
+    beyond = pairs.join(pairs.select(F.col("doc_id").alias("hub"), F.col("hub").alias("next")), "hub").select("doc_id", F.col("next").alias("hub"))
+    return pairs.union(beyond).where("doc_id <> hub").distinct()
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, *more: str) -> DataFrame:
+    """Pairs (doc_id, hub) with the texts of both."""
+    pairs = pairs.checkpoint()
+    paired = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
+    some = texts.join(F.broadcast(paired) if paired.count() <= BROADCAST_IDS else paired, "doc_id", "left_semi")
+    hubs = some.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
+    return pairs.join(some, "doc_id").join(hubs, "hub").select("doc_id", "hub", *more, "text", "hub_text")
+
+
+def _differences(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, ...]:
+    """Sizes of both sets in each row; and row, shingle and side (1 for the hub) of all shingles that only one of them holds."""
+    (row, shingle), (hub_row, hub) = (_shingles(batch.column(x), words) for x in ("text", "hub_text"))
+    rows, both = np.concatenate((row, hub_row)), np.concatenate((shingle, hub))
+    side = np.repeat(np.array([0, 1], np.int8), [len(row), len(hub_row)])
+    order = np.lexsort((both, rows))
+    rows, both, side = rows[order], both[order], side[order]
+    same = (rows[1:] == rows[:-1]) & (both[1:] == both[:-1])
+    alone = ~(np.append(same, False) | np.append(False, same))[: len(rows)]
+    return np.bincount(row, minlength=batch.num_rows), np.bincount(hub_row, minlength=batch.num_rows), rows[alone], both[alone], side[alone]
+
+
+def _measure(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Set sizes of each pair and the number of shingles that only one of the two holds."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rolling.slices(batches, "text", rolling.CHUNK):
+            n, hub_n, row, _, _ = _differences(batch, words)
+            counts = [pa.array(x.astype(np.int64)) for x in (n, hub_n, np.bincount(row, minlength=batch.num_rows))]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("hub"), *counts], names=["doc_id", "hub", "n", "hub_n", "apart"])
 
-    In each entry the texts outside of its largest group are compared with some texts of other groups, the hubs, and
-    the groups are joined anew.  All entries prefer the same hubs.  Each round takes ``HUBS`` times more of them, so
-    most texts find their group by a few comparisons; in the last round every text is a hub.
+    return measure
+
+
+def _links_around_hubs(measured: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between texts of different groups that share a hub, without comparing all of them.
+
+    A text is described by its differences from the hub.  Two texts x and y with a and b differences, c of them in common, are
+    a + b - 2c apart, so for a link c must be large: if x is not linked with the hub itself, less than half of the differences of y may
+    come before the first common one, in any order.  With the rarest first, these are changes that hardly any other text
+    has, and most texts around a hub never meet.  Those that do are compared in full.
+
+    What is rare is told from ``SAMPLE`` texts around each hub; this order affects the time only, not the result.
     """
+    roots = groups.withColumnRenamed("node", "doc_id")
+    members = measured.select("doc_id", "hub", "linked").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    # Around a hub there must be texts of two groups, and one that is not linked with the hub.
+    split = members.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("linked").alias("all_linked"))
+    around = members.join(split.where("low < high and not all_linked").select("hub"), "hub").checkpoint()
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _table_keys(batch.column("parts")).view(np.int64)
-            rest = (np.repeat(batch.column(x).to_numpy(), SIDE * SIDE) for x in _ENTRY.names[1:])
-            yield pa.record_batch([pa.array(x) for x in (keys.reshape(-1), *rest)], schema=_ENTRY)
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rolling.slices(batches, "text", rolling.CHUNK):
+            _, _, row, shingle, _ = _differences(batch, words)
+            yield pa.record_batch([batch.column("hub").take(pa.array(row)), pa.array(shingle.view(np.int64))], names=["hub", "key"])
 
-    def rooted(rows: DataFrame) -> DataFrame:
-        return rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    place = F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("doc_id")))
+    sample = around.select("doc_id", "hub").withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place")
+    common = _with_texts(sample, texts).mapInArrow(differing, "hub bigint, key bigint").groupBy("hub", "key").count().where("count > 2")
+    common = common.groupBy("hub").agg(F.sort_array(F.collect_list(F.struct("key", "count"))).alias("common"))
+    common = common.select("hub", "common.key", "common.count")
 
-    entries = rooted(signed).select("doc_id", "n_shingles", "root", "parts").mapInArrow(spread, ENTRY)
-    split = entries.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key").checkpoint()
-    members = entries.join(F.broadcast(split) if split.count() <= BROADCAST_IDS else split, "key").checkpoint()
-    reach = HUBS
-    while True:
-        sizes = members.groupBy("key", "root").agg(F.count("*").alias("n"))
-        split = sizes.groupBy("key").agg(
-            F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("largest"), F.sum("n").alias("size")
-        ).where("largest < size").checkpoint()
-        most = split.agg(F.max("size")).first()[0]
-        if most is None:
-            return groups
-        both = members.join(split, "key")
-        chosen = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) * F.col("size") < reach * 2**31
-        hubs = both.where(chosen).select("key", *(F.col(x).alias(f"hub_{x}") for x in ("doc_id", "n_shingles", "root")))
-        small, large = F.least("n_shingles", "hub_n_shingles"), F.greatest("n_shingles", "hub_n_shingles")
-        # Sets of too different sizes cannot overlap enough.
-        pairs = both.where("root != main").join(hubs, "key").where((F.col("root") != F.col("hub_root")) & (100 * small >= percent * large))
-        pairs = pairs.select(F.greatest("doc_id", "hub_doc_id").alias("doc_id"), F.least("doc_id", "hub_doc_id").alias("hub")).distinct()
-        groups = connected(groups.toDF("a", "b").union(confirmed(pairs)))
-        if most <= reach:
-            return groups
-        members = rooted(members.drop("root")).checkpoint()
-        reach *= HUBS
+    apart, alike = 100 - percent, 100 + percent
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rolling.slices(batches, "text", rolling.CHUNK):
+            n, hub_n, row, shingle, side = _differences(batch, words)
+            frequent = np.zeros(len(row), np.int64)
+            edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            for i, (keys, counts) in enumerate(zip(batch.column("key"), batch.column("count"), strict=True)):
+                if keys.is_valid and edges[i] < edges[i + 1]:
+                    keys, own = keys.values.to_numpy(), shingle[edges[i] : edges[i + 1]].view(np.int64)
+                    at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                    frequent[edges[i] : edges[i + 1]] = np.where(keys[at] == own, counts.values.to_numpy()[at], 0)
+            order = np.lexsort((shingle, side, frequent, row))
+            row, shingle = row[order], shingle[order]
+            at, size = np.arange(len(row)) - edges[row], np.diff(edges)
+            reach = apart * n * (100 + percent) // percent  # in shingles times ``alike``, like all below
+            offers = (2 * alike * at < (alike * size + apart * (n - hub_n))[row]) & (alike * at <= reach[row])
+            seeks = (alike * at <= reach[row]) & ~batch.column("linked").to_numpy(zero_copy_only=False)[row]
+            sent = np.flatnonzero(offers | seeks)
+            row = row[sent]
+            take = lambda x: batch.column(x).take(pa.array(row))
+            columns = [take("hub"), pa.array(shingle[sent].view(np.int64)), take("doc_id"), take("root"), *(pa.array(x) for x in (n[row], size[row], at[sent], offers[sent], seeks[sent]))]
+            yield pa.record_batch(columns, names=MARK_NAMES)
+
+    rows = _with_texts(around.select("doc_id", "hub", "root", "linked"), texts, "root", "linked").join(common, "hub", "left")
+    marks = rows.mapInArrow(mark, MARK).checkpoint()
+    x = marks.where("seeks").select("hub", "key", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "root", "n", "size", "at")))
+    y = marks.where("offers").drop("offers", "seeks")
+    room = apart * (F.col("n") + F.col("x_n"))
+    fits = (2 * alike * F.col("at") <= alike * (F.col("size") - F.col("x_size")) + room) & (2 * alike * F.col("x_at") <= alike * (F.col("x_size") - F.col("size")) + room)
+    met = x.join(y, ["hub", "key"]).where((F.col("root") != F.col("x_root")) & fits)
+    met = met.select(F.greatest("doc_id", "x_doc_id").alias("doc_id"), F.least("doc_id", "x_doc_id").alias("hub")).distinct()
+    compared = _with_texts(met, texts).mapInArrow(_measure(words), MEASURED)
+    near = alike * F.col("apart") <= apart * (F.col("n") + F.col("hub_n"))
+    return compared.where(near).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm import buckets, rolling
-from riskfold.session import work_root
+from riskfold.session import job_path, work_root
 
 #: Each of the two collections holds this many keys of two minhashes; their pairs form SIDE * SIDE tables.
 SIDE = 10
@@ -22,8 +23,7 @@ SAMPLE = 64
 BROADCAST_IDS = 1_000_000
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("near", pa.int64()), ("far", pa.int64()), ("parts", pa.binary())])
-MEASURED = "doc_id bigint, hub bigint, n bigint, hub_n bigint, apart bigint"
-MARK = "hub bigint, key bigint, doc_id bigint, root bigint, n bigint, size bigint, at bigint, offers boolean, seeks boolean"
+MARK = "key bigint, doc_id bigint, root bigint, n int, size int, at int, offers boolean, seeks boolean"
 MARK_NAMES = [x.split()[0] for x in MARK.split(", ")]
 SIGNATURE = "doc_id bigint, n_shingles bigint, near bigint, far bigint, parts binary"
 _multipliers = np.random.default_rng(6).integers(0, 2**63, 4 * SIDE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,17 +106,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         pairs = np.unique(np.stack((own, hub), axis=1), axis=0)
         return pa.table({"doc_id": pairs[:, 0], "hub": pairs[:, 1]})
 
+    # Full tasks settle more entries themselves, which leaves fewer hubs.
     pairs = (
-        leaders.select("lead.*").mapInArrow(tables, buckets.BLOCK).groupBy("bucket").applyInArrow(meet, "doc_id bigint, hub bigint")
+        leaders.select("lead.*").coalesce(n).mapInArrow(tables, buckets.BLOCK).groupBy("bucket").applyInArrow(meet, "doc_id bigint, hub bigint")
         .distinct()
     )
 
-    frames = _frames(pairs)
-    measured = _with_texts(frames, texts).mapInArrow(_measure(words), MEASURED).checkpoint()
-    linked = 100 * (F.col("n") + F.col("hub_n") - F.col("apart")) >= percent * (F.col("n") + F.col("hub_n") + F.col("apart"))
-    links = measured.where(linked).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    groups = connected(links)
-    more = _links_around_hubs(measured.withColumn("linked", linked), groups, texts, words, percent)
+    pairs = pairs.checkpoint()
+    groups = connected(_confirmed(pairs, texts, words, percent))
+    more = _links_around_hubs(_frames(pairs, groups), groups, texts, words, percent)
     groups = connected(groups.toDF("a", "b").union(more))
     leaders = leaders.select("near", "far", "n_shingles", F.col("lead.doc_id").alias("leader"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "leader")).otherwise(F.col("doc_id"))
@@ -127,11 +125,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
-def _frames(pairs: DataFrame) -> DataFrame:
-    """Texts with the hubs they meet, and with the hubs that those meet: texts of one table entry then have a hub in common."""
-    pairs = pairs.checkpoint()
-    beyond = pairs.join(pairs.select(F.col("doc_id").alias("hub"), F.col("hub").alias("next")), "hub").select("doc_id", F.col("next").alias("hub"))
-    return pairs.union(beyond).where("doc_id <> hub").distinct()
+def _frames(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts with the roots of the hubs they meet, and of the hubs that those meet: texts of one table entry then have one in common."""
+    roots = groups.toDF("hub", "root")
+    met = pairs.join(roots, "hub", "left").select("doc_id", "hub", F.coalesce("root", "hub").alias("root"))
+    beyond = met.select(F.col("doc_id").alias("hub"), F.col("root").alias("next")).distinct()
+    further = met.join(beyond, "hub").select("doc_id", F.col("next").alias("root"))
+    return met.select("doc_id", "root").union(further).toDF("doc_id", "hub").where("doc_id <> hub").distinct()
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame, *more: str) -> DataFrame:
@@ -155,19 +155,20 @@ def _differences(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, ...]:
     return np.bincount(row, minlength=batch.num_rows), np.bincount(hub_row, minlength=batch.num_rows), rows[alone], both[alone], side[alone]
 
 
-def _measure(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Set sizes of each pair and the number of shingles that only one of the two holds."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets overlap enough, as links (a, b)."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rolling.slices(batches, "text", rolling.CHUNK):
             n, hub_n, row, _, _ = _differences(batch, words)
-            counts = [pa.array(x.astype(np.int64)) for x in (n, hub_n, np.bincount(row, minlength=batch.num_rows))]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("hub"), *counts], names=["doc_id", "hub", "n", "hub_n", "apart"])
+            apart = np.bincount(row, minlength=batch.num_rows)
+            near = (100 + percent) * apart <= (100 - percent) * (n + hub_n)
+            yield batch.select(["doc_id", "hub"]).filter(pa.array(near))
 
-    return measure
+    return _with_texts(pairs, texts).mapInArrow(confirm, "doc_id bigint, hub bigint").toDF("a", "b")
 
 
-def _links_around_hubs(measured: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links_around_hubs(frames: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between texts of different groups that share a hub, without comparing all of them.
 
     A text is described by its differences from the hub.  Two texts x and y with a and b differences, c of them in common, are
@@ -178,10 +179,9 @@ def _links_around_hubs(measured: DataFrame, groups: DataFrame, texts: DataFrame,
     What is rare is told from ``SAMPLE`` texts around each hub; this order affects the time only, not the result.
     """
     roots = groups.withColumnRenamed("node", "doc_id")
-    members = measured.select("doc_id", "hub", "linked").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    # Around a hub there must be texts of two groups, and one that is not linked with the hub.
-    split = members.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("linked").alias("all_linked"))
-    around = members.join(split.where("low < high and not all_linked").select("hub"), "hub").checkpoint()
+    members = frames.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    split = members.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    around = members.join(split.select("hub"), "hub").checkpoint()
 
     def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rolling.slices(batches, "text", rolling.CHUNK):
@@ -211,24 +211,29 @@ def _links_around_hubs(measured: DataFrame, groups: DataFrame, texts: DataFrame,
             at, size = np.arange(len(row)) - edges[row], np.diff(edges)
             reach = apart * n * (100 + percent) // percent  # in shingles times ``alike``, like all below
             offers = (2 * alike * at < (alike * size + apart * (n - hub_n))[row]) & (alike * at <= reach[row])
-            seeks = (alike * at <= reach[row]) & ~batch.column("linked").to_numpy(zero_copy_only=False)[row]
-            sent = np.flatnonzero(offers | seeks)
-            row = row[sent]
-            take = lambda x: batch.column(x).take(pa.array(row))
-            columns = [take("hub"), pa.array(shingle[sent].view(np.int64)), take("doc_id"), take("root"), *(pa.array(x) for x in (n[row], size[row], at[sent], offers[sent], seeks[sent]))]
-            yield pa.record_batch(columns, names=MARK_NAMES)
-
-    rows = _with_texts(around.select("doc_id", "hub", "root", "linked"), texts, "root", "linked").join(common, "hub", "left")
-    marks = rows.mapInArrow(mark, MARK).checkpoint()
-    x = marks.where("seeks").select("hub", "key", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "root", "n", "size", "at")))
+            linked = alike * size <= apart * (n + hub_n)
+            seeks = (alike * at <= reach[row]) & ~linked[row]
+            sent, own = np.flatnonzero(offers | seeks), np.flatnonzero(linked)
+            hub = batch.column("hub").to_numpy()
+            # A text meets others around the same hub only, so the hub is part of the key.  A link with the hub itself is a row without a place.
+            key = rolling.mix(shingle[sent] + rolling.mix(hub.view(np.uint64))[row[sent]]).view(np.int64)
+            row, place, key = np.append(row[sent], own), np.append(at[sent], 0 * own - 1), np.append(key, hub[own])
+            offers, seeks = np.append(offers[sent], own < 0), np.append(seeks[sent], own < 0)
+            doc, root = (batch.column(x).take(pa.array(row)) for x in ("doc_id", "root"))
+            counts = (pa.array(x.astype(np.int32)) for x in (n[row], size[row], place))
+            yield pa.record_batch([pa.array(key), doc, root, *counts, pa.array(offers), pa.array(seeks)], names=MARK_NAMES)
+
+    rows = _with_texts(around.select("doc_id", "hub", "root"), texts, "root").join(common, "hub", "left")
+    path = job_path(texts.sparkSession, "near_duplicates", uuid.uuid4().hex)
+    rows.mapInArrow(mark, MARK).write.parquet(path)
+    marks = texts.sparkSession.read.parquet(path)
+    x = marks.where("seeks").select("key", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "root", "n", "size", "at")))
     y = marks.where("offers").drop("offers", "seeks")
     room = apart * (F.col("n") + F.col("x_n"))
     fits = (2 * alike * F.col("at") <= alike * (F.col("size") - F.col("x_size")) + room) & (2 * alike * F.col("x_at") <= alike * (F.col("x_size") - F.col("size")) + room)
-    met = x.join(y, ["hub", "key"]).where((F.col("root") != F.col("x_root")) & fits)
+    met = x.join(y, "key").where((F.col("root") != F.col("x_root")) & fits)
     met = met.select(F.greatest("doc_id", "x_doc_id").alias("doc_id"), F.least("doc_id", "x_doc_id").alias("hub")).distinct()
-    compared = _with_texts(met, texts).mapInArrow(_measure(words), MEASURED)
-    near = alike * F.col("apart") <= apart * (F.col("n") + F.col("hub_n"))
-    return compared.where(near).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    return _confirmed(met, texts, words, percent).union(marks.where("at < 0").select("doc_id", "key"))
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm import rolling
@@ -198,13 +198,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     read = files.mapInArrow(parse, "shard string, doc_id bigint, at bigint, ids binary")
     # One row for each shard is numbered by a single task.
     sizes = files.mapInArrow(_shard_sizes, "shard string, size bigint")
-    before = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.sum("size").over(Window.orderBy(shard_number(F.col("shard"))).rowsBetween(Window.unboundedPreceding, -1))
     bases = sizes.select("shard", F.coalesce(before, F.lit(0)).alias("base"))
     return read.join(F.broadcast(bases), "shard").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("base") + F.col("at")).alias("start"), "ids"
     )
 
 
+def shard_number(name: Column) -> Column:
+    """The number in a part file's name; names do not sort by it once it has more than five digits."""
+    return F.regexp_extract(name, r"^part-(\d+)", 1).cast("bigint")
+
+
 def _shard_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of ids in each shard."""
     for batch in batches:

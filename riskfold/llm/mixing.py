@@ -75,12 +75,15 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, ep
     ).checkpoint()
     if sources.count() <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
-    again = F.coalesce((order <= F.col("last")).cast("int"), F.lit(0))
-    return (
-        documents.join(sources, F.col("source").eqNullSafe(F.col("mix_source")), "left")
-        .withColumn("mix_copies", (F.col("whole") + again).cast("int")).withColumn("mix_size", word_count(F.col("text")))
-        .drop("mix_source", "whole", "last")
-    )
+    again = F.coalesce((order <= F.col("mix.last")).cast("int"), F.lit(0))
+    added = {
+        "mix_source_size": F.col("mix.mix_source_size"), "mix_target": F.col("mix.mix_target"),
+        "mix_copies": (F.col("mix.whole") + again).cast("int"), "mix_size": word_count(F.col("text")),
+    }
+    # Columns of the documents may have the names of those in the table of sources.
+    own = [F.col(f"row.`{c}`") for c in documents.columns if c not in added]
+    joined = documents.alias("row").join(sources.alias("mix"), F.col("row.source").eqNullSafe(F.col("mix.mix_source")), "left")
+    return joined.select(*own, *(v.alias(k) for k, v in added.items()))
 
 
 def cycled_weights(documents: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:

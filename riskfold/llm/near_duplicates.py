@@ -18,7 +18,7 @@ SIDE = 10
 #: Documents behind one bucket of table keys.
 PER_BUCKET = 10_000
 #: Texts around a hub from which is told how frequent their differences from it are.
-SAMPLE = 64
+SAMPLE = 32
 #: Up to this many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -42,7 +42,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     miss each other in all tables once in some 14,000 times.  Texts with equal sets are first
     folded into the one with the smallest id.  First every text of a table entry is compared
     with small ids there, the hubs, which joins most groups.  Links between texts that miss
-    their hub but not each other are then found by what both changed, see ``_links_around_hubs``.
+    their hub but not each other are then found by what both changed, see ``_join_around_hubs``.
     Each link is confirmed on the full sets.
 
     Returns one row for each doc_id: n_shingles, component_id (the smallest id reachable)
@@ -114,8 +114,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     pairs = pairs.checkpoint()
     groups = connected(_confirmed(pairs, texts, words, percent))
-    more = _links_around_hubs(_frames(pairs, groups), groups, texts, words, percent)
-    groups = connected(groups.toDF("a", "b").union(more))
+    groups = _join_around_hubs(_frames(pairs, groups), groups, texts, words, percent)
     leaders = leaders.select("near", "far", "n_shingles", F.col("lead.doc_id").alias("leader"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "leader")).otherwise(F.col("doc_id"))
     return (
@@ -128,7 +127,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 def _frames(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Texts with the roots of the hubs they meet, and of the hubs that those meet: texts of one table entry then have one in common."""
     roots = groups.toDF("hub", "root")
-    met = pairs.join(roots, "hub", "left").select("doc_id", "hub", F.coalesce("root", "hub").alias("root"))
+    met = pairs.join(roots, "hub", "left").select("doc_id", "hub", F.coalesce("root", "hub").alias("root")).checkpoint()
     beyond = met.select(F.col("doc_id").alias("hub"), F.col("root").alias("next")).distinct()
     further = met.join(beyond, "hub").select("doc_id", F.col("next").alias("root"))
     return met.select("doc_id", "root").union(further).toDF("doc_id", "hub").where("doc_id <> hub").distinct()
@@ -168,8 +167,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return _with_texts(pairs, texts).mapInArrow(confirm, "doc_id bigint, hub bigint").toDF("a", "b")
 
 
-def _links_around_hubs(frames: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between texts of different groups that share a hub, without comparing all of them.
+def _join_around_hubs(frames: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Join groups by the links between their texts that share a hub, without comparing all of them.
 
     A text is described by its differences from the hub.  Two texts x and y with a and b differences, c of them in common, are
     a + b - 2c apart, so for a link c must be large: if x is not linked with the hub itself, less than half of the differences of y may
@@ -190,7 +189,7 @@ def _links_around_hubs(frames: DataFrame, groups: DataFrame, texts: DataFrame, w
 
     place = F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("doc_id")))
     sample = around.select("doc_id", "hub").withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place")
-    common = _with_texts(sample, texts).mapInArrow(differing, "hub bigint, key bigint").groupBy("hub", "key").count().where("count > 2")
+    common = _with_texts(sample, texts).mapInArrow(differing, "hub bigint, key bigint").groupBy("hub", "key").count().where("count > 1")
     common = common.groupBy("hub").agg(F.sort_array(F.collect_list(F.struct("key", "count"))).alias("common"))
     common = common.select("hub", "common.key", "common.count")
 
@@ -227,13 +226,21 @@ def _links_around_hubs(frames: DataFrame, groups: DataFrame, texts: DataFrame, w
     path = job_path(texts.sparkSession, "near_duplicates", uuid.uuid4().hex)
     rows.mapInArrow(mark, MARK).write.parquet(path)
     marks = texts.sparkSession.read.parquet(path)
+    groups = connected(groups.toDF("a", "b").union(marks.where("at < 0").select("doc_id", "key")))
+    # Most differences are in one text only; the others are few.
+    shared = marks.where("at >= 0").groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("seeks").alias("sought"), F.max("offers").alias("offered"))
+    marks = marks.where("at >= 0").join(shared.where("low < high and sought and offered").select("key"), "key")
     x = marks.where("seeks").select("key", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "root", "n", "size", "at")))
     y = marks.where("offers").drop("offers", "seeks")
     room = apart * (F.col("n") + F.col("x_n"))
     fits = (2 * alike * F.col("at") <= alike * (F.col("size") - F.col("x_size")) + room) & (2 * alike * F.col("x_at") <= alike * (F.col("x_size") - F.col("size")) + room)
     met = x.join(y, "key").where((F.col("root") != F.col("x_root")) & fits)
     met = met.select(F.greatest("doc_id", "x_doc_id").alias("doc_id"), F.least("doc_id", "x_doc_id").alias("hub")).distinct()
-    return _confirmed(met, texts, words, percent).union(marks.where("at < 0").select("doc_id", "key"))
+    # Links with hubs have joined many of these by now.
+    for side in ("doc_id", "hub"):
+        met = met.join(groups.toDF(side, f"{side}_root"), side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+    met = met.where("doc_id_root <> hub_root").select("doc_id", "hub")
+    return connected(groups.toDF("a", "b").union(_confirmed(met, texts, words, percent)))
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -129,7 +129,9 @@ def _frames(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     roots = groups.toDF("hub", "root")
     met = pairs.join(roots, "hub", "left").select("doc_id", "hub", F.coalesce("root", "hub").alias("root")).checkpoint()
     beyond = met.select(F.col("doc_id").alias("hub"), F.col("root").alias("next")).distinct()
-    further = met.join(beyond, "hub").select("doc_id", F.col("next").alias("root"))
+    beyond = beyond.withColumnRenamed("hub", "own")
+    further = met.join(beyond, (F.col("hub") == F.col("own")) & (F.col("next") != F.col("root")) & (F.col("next") != F.col("doc_id")))
+    further = further.select("doc_id", F.col("next").alias("root"))
     return met.select("doc_id", "root").union(further).toDF("doc_id", "hub").where("doc_id <> hub").distinct()
 
 

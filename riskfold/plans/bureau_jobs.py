@@ -14,10 +14,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators import bureau as ops
+from riskfold.operators import bureau as ops, links, loan_watch
 from riskfold.operators.anonymize import anonymize_pulls
 from riskfold.session import output_path
-from riskfold.sources import read_bureau_pulls, read_csv, read_table, table_path, write_csv, write_table
+from riskfold.sources import read_bureau_pulls, read_csv, read_loan_applications, read_table, table_path, write_csv, write_table
 
 AS_OF = ops.AS_OF
 # Session setting with the secret behind replaced phone numbers; needed only where feeds of several runs are to be joined.
@@ -212,3 +212,14 @@ def write_features_csv(spark: SparkSession, folder: str, out_path: str | None =
 def anonymize_bureau_pulls(spark: SparkSession, folder: str) -> DataFrame:
     """The bureau feed with every phone number replaced, for use outside the company."""
     return anonymize_pulls(_pulls(spark, folder), spark.conf.get(SECRET_KEY, None))
+
+
+def linked_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of applications that share private phone numbers, directly or through others: possible fraud rings."""
+    return links.linked_applications(_pulls(spark, folder))
+
+
+def loan_early_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked loans whose borrower has a newer bureau report, with what changed since the decision."""
+    applications = read_loan_applications(spark, table_path(folder, "loan_applications"))
+    return loan_watch.loan_early_warnings(applications, _pulls(spark, folder))

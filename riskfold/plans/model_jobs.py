@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import model as mdl
+from riskfold.operators.explain import explain_scores
 from riskfold.plans.loan_jobs import history, requests
-from riskfold.schemas import LABEL, LOAN_HISTORY, LOAN_REQUESTS
+from riskfold.schemas import LABEL, LOAN_COLUMNS, LOAN_HISTORY, LOAN_REQUESTS
 from riskfold.session import job_path, output_path
 from riskfold.sources import read_csv, read_loans_csv, read_table, table_path, write_csv, write_table
 
@@ -98,6 +99,11 @@ def score_loans(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.score_loans(full_model(spark, folder), requests(spark, folder))
 
 
+def explain_loan_scores(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
+    """The reasons behind each score of :func:`score_loans`: what every loan column added to it."""
+    return explain_scores(full_model(spark, folder, settings), requests(spark, folder), LOAN_COLUMNS)
+
+
 def train_loan_model(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end training: read labelled loans, fit everything, store the model.
 

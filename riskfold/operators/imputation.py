@@ -154,7 +154,12 @@ def imputation_plan(df: DataFrame, label: str = LABEL) -> DataFrame:
     With a full 2x2 table the column is imputed when the Yates chi-square exceeds
     the 5% critical value; otherwise when over 5% of all rows are missing.
     """
-    counts = missingness_counts(df, label).filter(F.col("missing_count") > 0)
+    return plan_from_counts(missingness_counts(df, label))
+
+
+def plan_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`imputation_plan` from the output of :func:`missingness_counts`, which can be added up over parts of a table."""
+    counts = counts.filter(F.col("missing_count") > 0)
     chi2 = yates_chi2(F.col("a"), F.col("b"), F.col("c"), F.col("d"))
     share = F.col("missing_count") / F.col("n_rows")
     decision = F.when(

@@ -30,6 +30,7 @@ import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -57,6 +58,8 @@ GBT_SETTINGS = {
     "featureSubsetStrategy": "all",
     "seed": 42,
 }
+#: Training rows behind one task.  Every task sends the statistics of all nodes of a tree level, so small tables are best left whole.
+ROWS_PER_TASK = 50_000
 CODE_SUFFIX = "__code"
 HIGH_SUFFIX = "__high"
 RAW = "__raw"
@@ -175,13 +178,24 @@ def fit_default_model(
     settings = {**GBT_SETTINGS, **(settings or {})}
     # Every fitted stage makes a pass over the training rows; keep them cached
     # for the whole fit instead of reading the table once per pass.
-    labelled = train.filter(F.col(label).isNotNull()).persist()
+    labelled = train.filter(F.col(label).isNotNull())
+    labelled = _dealt(labelled, _tasks(labelled)).persist()
     try:
         return _fit_on(labelled, settings, label, more, both_sides)
     finally:
         labelled.unpersist()
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Tasks for one pass over training rows: no more than there are cores, however the table is stored."""
+    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK)))
+
+
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """Rows in equal parts, since each level of a tree waits for its longest task."""
+    return rows.repartition(tasks) if tasks > 1 else rows.coalesce(1)
+
+
 def _fit_on(labelled: DataFrame, settings: dict, label: str, more: Sequence[Estimator], both_sides: bool) -> PipelineModel:
     features, text, numeric = fit_loan_features(labelled, label, more)
     indexer = features.stages[-1]
@@ -193,7 +207,8 @@ def _fit_on(labelled: DataFrame, settings: dict, label: str, more: Sequence[Esti
         labelCol=label,
         featuresCol="features",
         maxBins=max(32, max_levels),
-        cacheNodeIds=True,
+        # Rows find their node faster through the few levels of a tree than in a table of node ids, which is written out for every tree.
+        cacheNodeIds=False,
         checkpointInterval=10,
         **settings,
     )

@@ -2,7 +2,31 @@
 
 from __future__ import annotations
 
+import threading
+
+import pytest
+
 from riskfold.operators import model as mdl
+from riskfold.plans import bureau_model_jobs
+
+SETTINGS = {"maxIter": 2, "maxDepth": 2}
+
+
+@pytest.fixture()
+def together(monkeypatch):
+    """Lets no fit begin before the given number of fits wait."""
+
+    def hold(number: int) -> None:
+        gate, fit = threading.Barrier(number), mdl.fit_default_model
+
+        def fit_together(*args, **kwargs):
+            gate.wait(timeout=60)
+            return fit(*args, **kwargs)
+
+        monkeypatch.setattr(mdl, "fit_default_model", fit_together)
+        monkeypatch.setattr(mdl, "path_exists", lambda *_: False)
+
+    return hold
 
 
 def test_a_large_table_in_one_part_is_fitted_by_all_cores(spark, medium, monkeypatch):
@@ -12,3 +36,8 @@ def test_a_large_table_in_one_part_is_fitted_by_all_cores(spark, medium, monkeyp
     mdl.fit_default_model(spark.read.parquet(f"{medium}/loan_history.parquet").coalesce(1))
     assert len(parts[0]) == spark.sparkContext.defaultParallelism
     assert max(parts[0]) - min(parts[0]) <= len(parts[0])
+
+
+def test_models_with_and_without_bureau_data_are_fitted_together(spark, small, together):
+    together(2)
+    assert bureau_model_jobs.bureau_uplift(spark, small, SETTINGS).count() == 4

@@ -7,7 +7,7 @@ import threading
 import pytest
 
 from riskfold.operators import model as mdl
-from riskfold.plans import bureau_model_jobs
+from riskfold.plans import bureau_model_jobs, model_jobs
 
 SETTINGS = {"maxIter": 2, "maxDepth": 2}
 
@@ -41,3 +41,8 @@ def test_a_large_table_in_one_part_is_fitted_by_all_cores(spark, medium, monkeyp
 def test_models_with_and_without_bureau_data_are_fitted_together(spark, small, together):
     together(2)
     assert bureau_model_jobs.bureau_uplift(spark, small, SETTINGS).count() == 4
+
+
+def test_models_behind_a_calibration_are_fitted_together(spark, medium, together):
+    together(4)
+    assert model_jobs.calibrate_default_model(spark, medium, SETTINGS).count() > 400

@@ -8,6 +8,7 @@ it, and train only where nothing was stored yet.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -186,8 +187,9 @@ def tune_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     train, _ = mdl.held_out(history(spark, folder))
     rows = []
-    for candidate in [dict(mdl.GBT_SETTINGS)] + [{**mdl.GBT_SETTINGS, **g} for g in TUNING_GRID]:
-        model = holdout_model(spark, folder, candidate)
+    candidates = [dict(mdl.GBT_SETTINGS)] + [{**mdl.GBT_SETTINGS, **g} for g in TUNING_GRID]
+    models = mdl.side_by_side(train, [functools.partial(holdout_model, spark, folder, candidate) for candidate in candidates])
+    for candidate, model in zip(candidates, models, strict=True):
         scored = _held_out_scores(spark, folder, model)
         metrics = mdl.evaluation(train, scored).first()
         rows.append(

@@ -46,3 +46,11 @@ def test_models_with_and_without_bureau_data_are_fitted_together(spark, small, t
 def test_models_behind_a_calibration_are_fitted_together(spark, medium, together):
     together(4)
     assert model_jobs.calibrate_default_model(spark, medium, SETTINGS).count() > 400
+
+
+def test_candidate_settings_are_fitted_together(spark, small, together, monkeypatch):
+    monkeypatch.setattr(mdl, "GBT_SETTINGS", {**mdl.GBT_SETTINGS, **SETTINGS})
+    monkeypatch.setattr(model_jobs, "TUNING_GRID", [{"maxDepth": 1}, {"maxDepth": 3}])
+    together(3)
+    rows = model_jobs.tune_default_model(spark, small).collect()
+    assert [r["max_depth"] for r in rows] == [2, 1, 3] and sum(r["is_best"] for r in rows) == 1
